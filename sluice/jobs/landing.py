@@ -11,3 +11,19 @@ from sluice.landing.deliveries import dedupe_deliveries
 def dedupe_landing_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivery: whether it is the first with its name and content."""
     return dedupe_deliveries(table(spark, tables_dir, "landing_lines"))
+
+
+# Reference SQL (DuckDB): whole-file content compared directly.
+FIRST_DELIVERIES_SQL = """
+WITH files AS (
+    SELECT file_id, any_value(file_name) AS file_name, min(arrived_at) AS arrived_at,
+           string_agg(line, chr(10) ORDER BY line_no) AS content
+    FROM landing_lines
+    GROUP BY file_id
+), firsts AS (
+    SELECT file_id, file_name,
+           first_value(file_id) OVER (PARTITION BY file_name, content ORDER BY arrived_at, file_id) AS first_file_id
+    FROM files
+)
+SELECT file_id, file_name, file_id = first_file_id AS kept, first_file_id FROM firsts
+"""

@@ -20,3 +20,9 @@ def limit_then_select(
 ) -> DataFrame:
     """The first ``n`` staff by ``order_by``, then the named columns."""
     return steps.limit_select(table(spark, tables_dir, "staff"), n, list(columns), list(order_by or []))
+
+
+# Reference SQL (DuckDB) stating what each query returns.
+FIRST_PRICE_OBSERVATIONS_SQL = "SELECT * FROM price_obs ORDER BY observed_at, obs_id LIMIT 1000"
+
+FIRST_STAFF_DEPARTMENTS_SQL = "SELECT staff_id, dept FROM staff ORDER BY staff_id LIMIT 50"

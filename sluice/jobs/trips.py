@@ -51,3 +51,26 @@ def top_pickup_zones_year(spark: SparkSession, tables_dir: str, year: int = 2026
 def profile_columns_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, nulls and approximate distinct values of every trip column."""
     return profile_columns(table(spark, tables_dir, "trips"))
+
+
+# Reference SQL (DuckDB) stating what each trip query returns.
+ALL_TRIPS_SQL = "SELECT * FROM trips"
+
+TRIPS_STORED_FORWARD_SQL = "SELECT * FROM trips WHERE store_fwd = 'Y'"
+
+TRIP_ZONE_TOTAL_TIME_SQL = 'SELECT pu_zone AS "PU_ZONE", total, pickup_at FROM trips'
+
+DISTINCT_TRIPS_SQL = "SELECT DISTINCT * FROM trips"
+
+TOP_PICKUP_ZONES_2026_SQL = """
+SELECT t.pu_zone, z.zone_name, t.revenue
+FROM (
+    SELECT pu_zone, CAST(SUM(CAST(total AS DECIMAL(18, 2))) AS DECIMAL(18, 2)) AS revenue
+    FROM trips
+    WHERE pickup_at >= TIMESTAMP '2026-01-01 00:00:00' AND pickup_at < TIMESTAMP '2027-01-01 00:00:00'
+    GROUP BY pu_zone
+    ORDER BY revenue DESC, pu_zone
+    LIMIT 10
+) t
+LEFT JOIN zones z ON z.zone_id = t.pu_zone
+"""

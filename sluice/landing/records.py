@@ -25,10 +25,15 @@ FILE_PATH = "file_path"
 RECORD_NO = "record_no"
 
 
-def number_records(df: DataFrame) -> DataFrame:
-    """Add ``file_path`` and ``record_no``; call it directly on a file scan."""
+def number_records(df: DataFrame, path=None) -> DataFrame:
+    """Add ``file_path`` and ``record_no``; call it directly on a file scan.
+
+    ``path`` is the column naming each row's file; by default the scan's
+    ``_metadata.file_path``.
+    """
     row_id = "__row_id"
-    df = df.withColumn(FILE_PATH, F.col("_metadata.file_path")).withColumn(
+    path = F.col("_metadata.file_path") if path is None else path
+    df = df.withColumn(FILE_PATH, path).withColumn(
         row_id, F.monotonically_increasing_id()
     )
     firsts = df.groupBy(FILE_PATH).agg(F.min(row_id).alias("__first_id"))
