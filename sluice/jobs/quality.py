@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from sluice.jobs.catalog import table
@@ -66,31 +65,28 @@ class LoadResult:
 def validate_and_load_trips(
     spark: SparkSession,
     tables_dir: str,
-    target: str,
-    quarantine: str,
+    output: str,
     report_target: str,
     alerts_target: str,
 ) -> LoadResult:
     """Flag every trip against its rules; load passing rows, quarantine the rest.
 
-    Each row gets ``failed_rules`` (sorted ids of the rules it fails) and
-    ``passed`` (no rule of severity ``error`` failed). The flagged rows are
-    computed once and persisted; the target, the quarantine, the rule report
-    and the alerts are all written from that one evaluation.
+    Each row gets ``passed`` (no rule of severity ``error`` failed) and
+    ``failed_rules`` (sorted ids of the rules it fails). The flagged rows are
+    written once, partitioned by ``passed``: ``output/passed=true`` is the
+    loaded table and ``output/passed=false`` the quarantine. The rule report
+    is then computed from the written table, reading only ``failed_rules``,
+    so the input is scanned and evaluated a single time and nothing is cached.
     """
     rules_df = table(spark, tables_dir, "quality_rules")
     rules = quality.load_rules(rules_df, ("trips",))
     refs = _tables(spark, tables_dir, REFERENCE_TABLES)
-    flagged = quality.flag_rows(table(spark, tables_dir, "trips"), rules, refs).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    try:
-        loaded = write_files(flagged.where("passed"), target, "parquet")
-        held = write_files(flagged.where("not passed"), quarantine, "parquet")
-        rule_report = quality.report_from_flags(flagged, rules)
-        write_files(rule_report, report_target, "json", single_file=True)
-    finally:
-        flagged.unpersist()
+    flagged = quality.flag_rows(table(spark, tables_dir, "trips"), rules, refs)
+    write_files(flagged, output, "parquet", partition_by=["passed"])
+    written = spark.read.schema(flagged.schema).parquet(output)
+    counts = {r["passed"]: r["count"] for r in written.groupBy("passed").count().collect()}
+    rule_report = quality.report_from_flags(written.select("failed_rules"), rules)
+    write_files(rule_report, report_target, "json", single_file=True)
     report_back = spark.read.schema(quality.REPORT_SCHEMA).json(report_target)
     write_files(quality.alerts(report_back, rules_df), alerts_target, "json", single_file=True)
-    return LoadResult(loaded, held)
+    return LoadResult(int(counts.get(True, 0)), int(counts.get(False, 0)))
