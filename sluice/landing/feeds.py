@@ -158,11 +158,30 @@ def unify_members(docs: DataFrame, exports: DataFrame) -> DataFrame:
     return stack([a, b])
 
 
-def flatten_member_export(exports: DataFrame) -> DataFrame:
-    """A members export with ``oid`` in place of ``_id``, in a fixed column order."""
+# Layout of a members export; keys no record holds are added as nulls.
+MEMBER_EXPORT_FIELDS = (
+    ("name", "string"),
+    ("email", "string"),
+    ("address", "struct<city:string,country:string,postcode:string>"),
+    ("city", "string"),
+    ("tags", "array<string>"),
+    ("points", "string"),
+)
+
+
+def flatten_member_export(exports: DataFrame, with_corrupt: bool = True) -> DataFrame:
+    """A members export with ``oid`` in place of ``_id``, in a fixed column order.
+
+    Field types come from the data (a field seen as number and as text is
+    text); a field absent from every record is null. With ``with_corrupt`` the
+    raw text of lines that did not parse is kept in ``corrupt_record``.
+    """
     fields = set(exports.columns)
-    order = ["name", "email", "address", "city", "tags", "points"]
-    cols = [F.col("_id.`$oid`").alias("oid")] + [F.col(c) for c in order if c in fields]
-    if CORRUPT_COLUMN in fields:
-        cols.append(F.col(CORRUPT_COLUMN).alias("corrupt_record"))
+    oid = F.col("_id.`$oid`") if "_id" in fields else F.lit(None).cast("string")
+    cols = [oid.alias("oid")]
+    for name, ddl in MEMBER_EXPORT_FIELDS:
+        cols.append(F.col(f"`{name}`") if name in fields else F.lit(None).cast(ddl).alias(name))
+    if with_corrupt:
+        corrupt = F.col(CORRUPT_COLUMN) if CORRUPT_COLUMN in fields else F.lit(None).cast("string")
+        cols.append(corrupt.alias("corrupt_record"))
     return exports.select(*cols)

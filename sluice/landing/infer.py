@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 LADDER = ("int", "bigint", "double", "boolean", "date", "timestamp", "string")
 
 _DATE = r"^\d{4}-\d{2}-\d{2}$"
+# A full ISO date, optionally with a time: Spark's cast alone would also take
+# partial values such as "2025-01" (a period, not an instant).
+_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}:?\d{2})?$"
 
 
 def converts(v: Column, type_name: str) -> Column:
@@ -28,7 +31,7 @@ def converts(v: Column, type_name: str) -> Column:
     if type_name == "date":
         return F.trim(v).rlike(_DATE) & v.try_cast("date").isNotNull()
     if type_name == "timestamp":
-        return v.try_cast("timestamp").isNotNull()
+        return F.trim(v).rlike(_TIMESTAMP) & v.try_cast("timestamp").isNotNull()
     return F.lit(True)
 
 
