@@ -90,3 +90,30 @@ def test_csv_reader_handles_bom_crlf_and_short_rows(spark, tmp):
     assert [(r.a, r.b) for r in rows] == [(1, "x\ny"), (2, "zz"), (3, 'q"q')]
     assert rows[0].c == dt.datetime(2024, 1, 1, 10, 0, 0, 500000)
     assert rows[1].c is None and rows[2].c is None
+
+
+def test_json_array_files_give_one_row_per_element(spark, tmp):
+    from sluice.sources.files import read_json
+
+    # Made-up job-spec files: endpoint objects in either order, differing keys.
+    os.makedirs(f"{tmp}/specs")
+    with open(f"{tmp}/specs/a.json", "w", encoding="utf-8") as fh:
+        fh.write('[\n {"type": "target", "fileType": "csv"},\n {"type": "source", "tableName": "t"}\n]\n')
+    with open(f"{tmp}/specs/b.json", "w", encoding="utf-8") as fh:
+        fh.write('[{"type": "source", "connectionType": "mysql"}]')
+    df = read_json(spark, f"{tmp}/specs", multi_line=True)
+    assert sorted(df.columns) == ["connectionType", "fileType", "tableName", "type"]
+    rows = {(r.type, r.fileType, r.tableName, r.connectionType) for r in df.collect()}
+    assert rows == {("source", None, None, "mysql"), ("source", None, "t", None), ("target", "csv", None, None)}
+
+
+def test_inferred_csv_types_follow_spark(spark, tmp):
+    # Made-up values that show inference: a leading zero, a 20-digit integer.
+    os.makedirs(f"{tmp}/inf")
+    with open(f"{tmp}/inf/f.csv", "w", encoding="utf-8") as fh:
+        fh.write("zip,d,b,big,amt,e\n00123,2024-01-02,true,12345678901234567890,1.50,\n")
+    df = read_csv(spark, f"{tmp}/inf", lossless=False)
+    types = dict(df.dtypes)
+    assert types["zip"] == "int" and types["b"] == "boolean" and types["amt"] == "double"
+    assert types["big"] == "decimal(20,0)" and types["e"] == "string"
+    assert df.first().zip == 123

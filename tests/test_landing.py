@@ -3,7 +3,7 @@ import os
 
 from sluice.landing.deliveries import dedupe_deliveries, inventory
 from sluice.landing.infer import infer_types
-from sluice.landing.quarantine import quarantine_csv, read_classified
+from sluice.landing.quarantine import good_rows, quarantine_csv, read_classified, rejected
 from sluice.landing.records import csv_record_counts, json_line_counts, read_csv_records
 
 
@@ -44,10 +44,10 @@ def test_counts_and_quarantine(spark, tmp):
     assert classified[("a.csv", 3)] == (False, "A3,12")
     assert classified[("b.csv", 2)] == (False, "B2,abc,2021-02-04")
     assert classified[("b.csv", 1)] == (True, None)
-    res = quarantine_csv(spark, f"{tmp}/in", schema, f"{tmp}/good", f"{tmp}/bad")
+    res = quarantine_csv(spark, f"{tmp}/in", schema, f"{tmp}/out")
     assert (res.good_rows, res.bad_rows) == (2, 4)
-    assert spark.read.parquet(f"{tmp}/good").count() == 2
-    assert spark.read.json(f"{tmp}/bad").count() == 4
+    assert sorted(r.acc for r in good_rows(spark, res.output, schema).collect()) == ["A1", "B1"]
+    assert sorted(r.raw for r in rejected(spark, res.output, schema).collect())[0] == "A2,11,\"2020-\n01-02\""
 
 
 def test_json_line_counts(spark, tmp):
