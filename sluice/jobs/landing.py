@@ -13,7 +13,7 @@ def dedupe_landing_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame
     return dedupe_deliveries(table(spark, tables_dir, "landing_lines"))
 
 
-# Reference SQL (DuckDB): whole-file content compared directly.
+# Expected result, as DuckDB SQL: whole-file content compared directly.
 FIRST_DELIVERIES_SQL = """
 WITH files AS (
     SELECT file_id, any_value(file_name) AS file_name, min(arrived_at) AS arrived_at,

@@ -22,7 +22,7 @@ def limit_then_select(
     return steps.limit_select(table(spark, tables_dir, "staff"), n, list(columns), list(order_by or []))
 
 
-# Reference SQL (DuckDB) stating what each query returns.
+# Expected results, as DuckDB SQL over the same tables.
 FIRST_PRICE_OBSERVATIONS_SQL = "SELECT * FROM price_obs ORDER BY observed_at, obs_id LIMIT 1000"
 
 FIRST_STAFF_DEPARTMENTS_SQL = "SELECT staff_id, dept FROM staff ORDER BY staff_id LIMIT 50"

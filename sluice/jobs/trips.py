@@ -53,7 +53,7 @@ def profile_columns_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_columns(table(spark, tables_dir, "trips"))
 
 
-# Reference SQL (DuckDB) stating what each trip query returns.
+# Expected results, as DuckDB SQL over the same tables.
 ALL_TRIPS_SQL = "SELECT * FROM trips"
 
 TRIPS_STORED_FORWARD_SQL = "SELECT * FROM trips WHERE store_fwd = 'Y'"
