@@ -66,15 +66,18 @@ def _keep_parse_whole(df: DataFrame, first: str) -> DataFrame:
 
 
 def read_csv_records(
-    spark: SparkSession, path, schema=None, *, keep_corrupt: bool = True
+    spark: SparkSession, path, schema=None, *, keep_corrupt: bool = True, numbered: bool = True
 ) -> DataFrame:
-    """Every data record of the CSV files under ``path``, numbered.
+    """Every data record of the CSV files under ``path``.
 
     Without a schema every header column is read as text, exactly as written
     (no trimming; an empty unquoted field is null, an empty quoted one is the
     empty string). With ``keep_corrupt`` the column ``_corrupt_record`` holds
     the raw record text when its field count differs from the schema or a
-    field fails its declared type.
+    field fails its declared type. With ``numbered`` the records carry
+    ``file_path`` and ``record_no``; that costs a second, conversion-free pass
+    over the files (for the per-file first ids), so callers that need no
+    record numbers get ``file_path`` only.
     """
     if schema is None:
         schema = text_schema(read_csv_header(spark, path, TREE))
@@ -82,6 +85,8 @@ def read_csv_records(
     df = read_csv(spark, path, schema, corrupt_column=corrupt, options=TREE)
     if keep_corrupt:
         df = _keep_parse_whole(df, df.columns[0])
+    if not numbered:
+        return df.withColumn(FILE_PATH, F.col("_metadata.file_path"))
     return number_records(df)
 
 

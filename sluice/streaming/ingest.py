@@ -34,6 +34,9 @@ from sluice.sources.files import CORRUPT_COLUMN, LOSSLESS_CSV_READ, _as_schema
 
 BATCH_COLUMN = "batch_id"
 
+# Files per micro-batch unless the caller says otherwise.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -49,9 +52,14 @@ def read_stream(
     *,
     options: dict | None = None,
     corrupt_column: str | None = None,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """A streaming DataFrame over the files arriving under ``path``."""
+    """A streaming DataFrame over the files arriving under ``path``.
+
+    At most ``max_files_per_trigger`` files (oldest first) make one
+    micro-batch, so a backlog is taken in bounded batches; ``None`` takes
+    everything available at once.
+    """
     fmt = file_type.lower()
     fmt = "json" if fmt == "jsonl" else fmt
     schema = _as_schema(schema)
