@@ -97,3 +97,12 @@ def test_made_up_specs(spark):
     assert decided[6].target_type == "mongodb" and decided[6].save_mode == "overwrite"
     parsed = spec_table.parse_job_specs(df).collect()
     assert {(r.spec_id, r.position) for r in parsed} == {(1, 1), (1, 2), (2, 1), (6, 1), (6, 2)}
+
+
+def test_spec_from_file(tmp):
+    path = f"{tmp}/job.json"
+    with open(path, "w", encoding="utf-8") as fh:
+        json.dump([_fs("target"), _fs("source")], fh)
+    endpoints = specs.load_spec(path)
+    assert [specs.role(e) for e in endpoints] == ["target", "source"]
+    assert specs.check_spec(endpoints) == []
