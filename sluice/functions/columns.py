@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
 
 # Unicode-aware "only white space" test, the same notion as Python's str.strip.
 _BLANK = r"(?U)^\s*$"
@@ -20,12 +20,6 @@ def is_missing(c: Column, is_text: bool) -> Column:
     return c.isNull() | is_blank(c) if is_text else c.isNull()
 
 
-def trimmed_or_null(c: Column) -> Column:
-    """Trim Unicode white space; an empty result becomes null."""
-    t = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    return F.when(t == "", F.lit(None)).otherwise(t)
-
-
 def money_text_to_decimal(c: Column, precision: int = 10, scale: int = 2) -> Column:
     """Parse a price given as a number or as text with an optional leading $.
 
@@ -55,7 +49,3 @@ def encode_nested_as_json(df: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(f"`{f.name}`"))
     return df.select(*cols)
-
-
-def string_columns(df: DataFrame) -> set[str]:
-    return {f.name for f in df.schema.fields if isinstance(f.dataType, StringType)}

@@ -1,6 +1,5 @@
 import os
 
-from pyspark.sql import functions as F
 
 from sluice.sources.files import CORRUPT_COLUMN
 from sluice.streaming import ingest
