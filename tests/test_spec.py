@@ -106,3 +106,21 @@ def test_spec_from_file(tmp):
     endpoints = specs.load_spec(path)
     assert [specs.role(e) for e in endpoints] == ["target", "source"]
     assert specs.check_spec(endpoints) == []
+
+
+def test_command_line_runs_and_rejects(spark, tmp, capsys):
+    from sluice.__main__ import main
+
+    spark.createDataFrame([(1, "a")], "k int, v string").write.parquet(f"{tmp}/src")
+    good = f"{tmp}/good.json"
+    with open(good, "w", encoding="utf-8") as fh:
+        json.dump([
+            {"type": "source", "connectionType": "fileSystem", "filePath": f"{tmp}/src", "fileType": "parquet"},
+            {"type": "target", "connectionType": "fileSystem", "filePath": f"{tmp}/out", "fileType": "csv"},
+        ], fh)
+    assert main([good]) == 0
+    first = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert first["status"] == "done" and first["rows_written"] == 1
+    assert main([good]) == 1
+    again = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert again["status"] == "rejected"
