@@ -123,14 +123,17 @@ def csv_record_counts(spark: SparkSession, path) -> DataFrame:
 
 
 def json_line_counts(spark: SparkSession, path) -> DataFrame:
-    """Per file: non-empty lines and lines that do not parse as a JSON object."""
-    schema = StructType([StructField("__any", StringType(), True)])
-    df = read_json(spark, path, schema, corrupt_column=CORRUPT_COLUMN, options=TREE)
-    df = _keep_parse_whole(df, "__any")
+    """Per file: non-empty lines and lines that are not one JSON object.
+
+    Lines are read as text, so each line counts once even when it holds a
+    JSON array (which the JSON reader would expand into several rows).
+    """
+    lines = spark.read.options(**TREE).text(path)
     return (
-        df.select(
+        lines.where(F.trim("value") != "")
+        .select(
             F.col("_metadata.file_path").alias(FILE_PATH),
-            F.col(CORRUPT_COLUMN).isNotNull().alias("bad"),
+            F.json_object_keys("value").isNull().alias("bad"),
         )
         .groupBy(FILE_PATH)
         .agg(F.count(F.lit(1)).alias("records"), F.count_if("bad").alias("bad"))
