@@ -24,6 +24,9 @@ from sluice.sources.files import CORRUPT_COLUMN, read_csv, read_csv_header, read
 FILE_PATH = "file_path"
 RECORD_NO = "record_no"
 
+# Largest number of files whose first-record ids are broadcast (about 20 MB).
+BROADCAST_FILES = 100_000
+
 
 def number_records(df: DataFrame, path=None) -> DataFrame:
     """Add ``file_path`` and ``record_no``; call it directly on a file scan.
@@ -37,6 +40,11 @@ def number_records(df: DataFrame, path=None) -> DataFrame:
         row_id, F.monotonically_increasing_id()
     )
     firsts = df.groupBy(FILE_PATH).agg(F.min(row_id).alias("__first_id"))
+    # One row per file: broadcast it when the file listing shows it is small,
+    # so the records themselves are never shuffled; beyond that, leave the
+    # strategy to Spark (sort-merge, with adaptive skew handling).
+    if len(df.inputFiles()) <= BROADCAST_FILES:
+        firsts = F.broadcast(firsts)
     return (
         df.join(firsts, FILE_PATH)
         .withColumn(RECORD_NO, (F.col(row_id) - F.col("__first_id") + 1).cast("int"))
