@@ -1,6 +1,6 @@
 """Run job specs from the command line or through spark-submit.
 
-    spark-submit --py-files sluice.zip -m sluice job.json [more.json ...]
+    spark-submit --py-files sluice.zip sluice/__main__.py job.json [more.json ...]
     python -m sluice job.json
 
 Each spec is checked before anything is read, then run; one JSON line per
