@@ -9,10 +9,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sluice.jobs.catalog import table
 from sluice.operators import quality
-from sluice.sinks.files import write_files
+from sluice.sinks.files import write_files, write_observed
 
 CHECKED_TABLES = ("trips", "staff", "price_obs", "member_docs")
 REFERENCE_TABLES = CHECKED_TABLES + ("zones", "stores")
@@ -74,19 +75,21 @@ def validate_and_load_trips(
     Each row gets ``passed`` (no rule of severity ``error`` failed) and
     ``failed_rules`` (sorted ids of the rules it fails). The flagged rows are
     written once, partitioned by ``passed``: ``output/passed=true`` is the
-    loaded table and ``output/passed=false`` the quarantine. The rule report
-    is then computed from the written table, reading only ``failed_rules``,
-    so the input is scanned and evaluated a single time and nothing is cached.
+    loaded table and ``output/passed=false`` the quarantine. The per-rule
+    failure counts are observed by the write tasks themselves, so the input
+    is scanned and evaluated a single time, nothing is cached and nothing is
+    read back; only the small report (one row per rule) is built afterwards.
     """
     rules_df = table(spark, tables_dir, "quality_rules")
     rules = quality.load_rules(rules_df, ("trips",))
     refs = _tables(spark, tables_dir, REFERENCE_TABLES)
     flagged = quality.flag_rows(table(spark, tables_dir, "trips"), rules, refs)
-    write_files(flagged, output, "parquet", partition_by=["passed"])
-    written = spark.read.schema(flagged.schema).parquet(output)
-    counts = {r["passed"]: r["count"] for r in written.groupBy("passed").count().collect()}
-    rule_report = quality.report_from_flags(written.select("failed_rules"), rules)
+    metrics = {"loaded": F.count_if("passed")}
+    metrics.update({f"r{r.rule_id}": F.count_if(F.array_contains("failed_rules", r.rule_id)) for r in rules})
+    seen = write_observed(flagged, output, "parquet", metrics, partition_by=["passed"])
+    rows = [(r.rule_id, int(seen[f"r{r.rule_id}"]), int(seen["rows"])) for r in rules]
+    rule_report = spark.createDataFrame(rows, quality.REPORT_SCHEMA)
     write_files(rule_report, report_target, "json", single_file=True)
     report_back = spark.read.schema(quality.REPORT_SCHEMA).json(report_target)
     write_files(quality.alerts(report_back, rules_df), alerts_target, "json", single_file=True)
-    return LoadResult(int(counts.get(True, 0)), int(counts.get(False, 0)))
+    return LoadResult(int(seen["loaded"]), int(seen["rows"]) - int(seen["loaded"]))

@@ -70,6 +70,27 @@ def write_files(
     The count comes from an observed metric collected during the write, so
     the data is not scanned a second time.
     """
+    return int(write_observed(df, path, file_type, {}, mode=mode, options=options,
+                              partition_by=partition_by, single_file=single_file)["rows"])
+
+
+def write_observed(
+    df: DataFrame,
+    path: str,
+    file_type: str,
+    metrics: dict,
+    *,
+    mode: str = "errorifexists",
+    options: dict | None = None,
+    partition_by: list[str] | None = None,
+    single_file: bool = False,
+) -> dict:
+    """Write ``df`` and return aggregate ``metrics`` computed during the write.
+
+    ``metrics`` maps names to aggregate columns (such as ``F.count_if(...)``);
+    the result also holds ``rows``. The aggregates are evaluated by the write
+    tasks themselves, so no second pass over the data is needed.
+    """
     fmt = file_type.lower()
     if fmt == "jsonl":
         fmt = "json"
@@ -83,10 +104,11 @@ def write_files(
     opts.update({k: str(v) for k, v in (options or {}).items()})
     if single_file:
         df = df.repartition(1)
-    observation = Observation("rows_written")
-    df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+    observation = Observation("written")
+    aggs = [F.count(F.lit(1)).alias("rows")] + [c.alias(name) for name, c in metrics.items()]
+    df = df.observe(observation, *aggs)
     writer = df.write.format(fmt).mode(mode).options(**opts)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    return int(observation.get.get("rows", 0))
+    return dict(observation.get)
