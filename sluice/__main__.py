@@ -44,7 +44,7 @@ def main(argv=None) -> int:
                     "save_mode": r.save_mode,
                     "rows_written": r.rows_written,
                 }
-        except (SpecError, FileExistsError) as exc:
+        except (SpecError, FileExistsError, FileNotFoundError) as exc:
             failed += 1
             out = {"spec": path, "status": "rejected", "reason": str(exc)}
         print(json.dumps(out, default=str))

@@ -80,10 +80,15 @@ def load_spec(spec) -> list[dict]:
     if isinstance(spec, dict):
         return [dict(spec)]
     text = str(spec)
-    if not text.lstrip().startswith(("[", "{")) and os.path.exists(text):
+    if not text.lstrip().startswith(("[", "{")):
+        if not os.path.isfile(text):
+            raise FileNotFoundError(f"job spec not found: {text}")
         with open(text, encoding="utf-8") as fh:
             text = fh.read()
-    value = json.loads(text)
+    try:
+        value = json.loads(text)
+    except ValueError as exc:
+        raise SpecError([("unparseable", str(exc))]) from exc
     if isinstance(value, dict):
         value = [value]
     if not isinstance(value, list):

@@ -124,3 +124,12 @@ def test_command_line_runs_and_rejects(spark, tmp, capsys):
     assert main([good]) == 1
     again = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert again["status"] == "rejected"
+
+
+def test_missing_or_broken_spec_file(tmp):
+    with pytest.raises(FileNotFoundError):
+        specs.load_spec(f"{tmp}/nope.json")
+    with open(f"{tmp}/broken.json", "w", encoding="utf-8") as fh:
+        fh.write('[{"type": "source"')
+    with pytest.raises(specs.SpecError):
+        specs.load_spec(f"{tmp}/broken.json")
