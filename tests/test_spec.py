@@ -133,3 +133,18 @@ def test_missing_or_broken_spec_file(tmp):
         fh.write('[{"type": "source"')
     with pytest.raises(specs.SpecError):
         specs.load_spec(f"{tmp}/broken.json")
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_routes_summary_counts_decisions(spark, data_root, which):
+    from collections import Counter
+
+    from sluice.jobs.specs import run_job_spec, spec_routes_summary
+
+    tables_dir = f"{data_root}/{which}"
+    decided = Counter(
+        (r.status, r.source_type, r.target_type, r.save_mode) for r in run_job_spec(spark, tables_dir).collect()
+    )
+    got = {(r.status, r.source_type, r.target_type, r.save_mode): r.specs
+           for r in spec_routes_summary(spark, tables_dir).collect()}
+    assert got == dict(decided)
