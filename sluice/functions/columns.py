@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+def col(name: str) -> Column:
+    """The column called ``name`` exactly: dots, spaces and backticks included."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 # Unicode-aware "only white space" test, the same notion as Python's str.strip.
 _BLANK = r"(?U)^\s*$"
 
@@ -45,7 +50,7 @@ def encode_nested_as_json(df: DataFrame) -> DataFrame:
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, nested):
-            cols.append(F.to_json(F.col(f"`{f.name}`")).alias(f.name))
+            cols.append(F.to_json(col(f.name)).alias(f.name))
         else:
-            cols.append(F.col(f"`{f.name}`"))
+            cols.append(col(f.name))
     return df.select(*cols)

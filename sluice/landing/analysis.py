@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.columns import col
 from sluice.operators import quality
 from sluice.operators.ranking import attach_names, top_n_by_sum
 
@@ -16,7 +17,7 @@ def duplicate_keys(records: DataFrame, family: str, key_columns) -> DataFrame:
     with a null key part are left out. Counting is a partial aggregation, so a
     key repeated across a third of the records still ships one row per task.
     """
-    parts = [F.trim(F.col(f"`{c}`").cast("string")) for c in key_columns]
+    parts = [F.trim(col(c).cast("string")) for c in key_columns]
     complete = None
     for p in parts:
         complete = p.isNotNull() if complete is None else complete & p.isNotNull()

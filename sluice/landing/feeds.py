@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import money_text_to_decimal
+from sluice.functions.columns import col, money_text_to_decimal
 from sluice.operators.unify import conform, stack
 from sluice.sources.files import CORRUPT_COLUMN
 
@@ -180,7 +180,7 @@ def flatten_member_export(exports: DataFrame, with_corrupt: bool = True) -> Data
     oid = F.col("_id.`$oid`") if "_id" in fields else F.lit(None).cast("string")
     cols = [oid.alias("oid")]
     for name, ddl in MEMBER_EXPORT_FIELDS:
-        cols.append(F.col(f"`{name}`") if name in fields else F.lit(None).cast(ddl).alias(name))
+        cols.append(col(name) if name in fields else F.lit(None).cast(ddl).alias(name))
     if with_corrupt:
         corrupt = F.col(CORRUPT_COLUMN) if CORRUPT_COLUMN in fields else F.lit(None).cast("string")
         cols.append(corrupt.alias("corrupt_record"))

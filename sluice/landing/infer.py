@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.columns import col
+
 LADDER = ("int", "bigint", "double", "boolean", "date", "timestamp", "string")
 
 _DATE = r"^\d{4}-\d{2}-\d{2}$"
@@ -39,7 +41,7 @@ def infer_types(records: DataFrame, columns: list[str]) -> DataFrame:
     """One row per column: position (from 1), column_name, spark_type."""
     aggs = []
     for i, name in enumerate(columns):
-        v = F.col(f"`{name}`")
+        v = col(name)
         present = v.isNotNull() & (v != "")
         for t in LADDER[:-1]:
             aggs.append(F.bool_and(~present | converts(v, t)).alias(f"c{i}_{t}"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from sluice.functions.columns import col
 from sluice.sources.files import CORRUPT_COLUMN, read_csv, read_csv_header, read_json
 
 FILE_PATH = "file_path"
@@ -69,7 +70,7 @@ def _keep_parse_whole(df: DataFrame, first: str) -> DataFrame:
     the first field, so such projections stay valid; with the corrupt column
     required Spark also parses every field, so field counts are checked.
     """
-    keep = F.coalesce(F.length(F.col(f"`{first}`")), F.lit(0)) >= 0
+    keep = F.coalesce(F.length(col(first)), F.lit(0)) >= 0
     return df.withColumn(CORRUPT_COLUMN, F.when(keep, F.col(CORRUPT_COLUMN)))
 
 

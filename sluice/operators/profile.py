@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from sluice.functions.columns import col
+
 # log2 of the sketch size. 14 gives a relative standard error of about 0.8%,
 # so an error above 5% would be a six-sigma event.
 DEFAULT_LG_K = 14
 
 
 def _sketch_input(df: DataFrame, name: str) -> Column:
-    c = F.col(f"`{name}`")
+    c = col(name)
     if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
         c = c + F.lit(0.0)  # -0.0 and 0.0 are one value
     return F.when(c.isNotNull(), F.xxhash64(c))
@@ -30,7 +32,7 @@ def profile_columns(df: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
     """One row per column: column_name, rows, nulls, distinct (approximate)."""
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, name in enumerate(df.columns):
-        aggs.append(F.count(F.col(f"`{name}`")).alias(f"n{i}"))
+        aggs.append(F.count(col(name)).alias(f"n{i}"))
         aggs.append(F.hll_sketch_agg(_sketch_input(df, name), lg_k).alias(f"d{i}"))
     one = df.agg(*aggs)
     entries = F.array(

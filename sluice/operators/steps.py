@@ -19,7 +19,7 @@ def _resolve(df: DataFrame, name: str) -> str:
     by_lower = {c.lower(): c for c in df.columns}
     hit = by_lower.get(name.lower())
     if hit is not None:
-        return f"`{hit}`"
+        return "`" + hit.replace("`", "``") + "`"
     head = name.split(".", 1)[0]
     if head.lower() in by_lower:
         return name

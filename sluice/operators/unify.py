@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluice.functions.columns import col
+
 
 def conform(df: DataFrame, schema, mapping: dict[str, Column], **constants) -> DataFrame:
     """Select ``schema``'s columns from ``df``: by ``mapping``, else by name.
@@ -30,7 +32,7 @@ def conform(df: DataFrame, schema, mapping: dict[str, Column], **constants) -> D
         elif f.name in mapping:
             expr = mapping[f.name]
         elif f.name.lower() in present:
-            expr = F.col(f"`{present[f.name.lower()]}`")
+            expr = col(present[f.name.lower()])
         else:
             expr = F.lit(None)
         cols.append(expr.try_cast(f.dataType).alias(f.name))

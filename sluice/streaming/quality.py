@@ -17,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.functions.columns import col
 from sluice.operators import quality
 from sluice.streaming.ingest import StreamRun, run_available
 
@@ -43,7 +44,7 @@ def track_rule_counts(
                 part = quality.table_report(batch, additive, refs)
                 part.write.mode("overwrite").parquet(f"{_counts_dir(state)}/batch_id={batch_id}")
             for r in unique:
-                values = batch.groupBy(F.col(f"`{r.column_name}`").alias("value")).agg(
+                values = batch.groupBy(col(r.column_name).alias("value")).agg(
                     F.count(F.lit(1)).alias("n")
                 )
                 values.write.mode("overwrite").parquet(f"{_values_dir(state, r.rule_id)}/batch_id={batch_id}")

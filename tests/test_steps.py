@@ -60,3 +60,16 @@ def test_distinct_keeps_null_as_value(people):
 def test_apply_steps_unknown(people):
     with pytest.raises(ValueError):
         steps.apply_steps(people, [{"op": "explode"}])
+
+
+def test_awkward_column_names(spark):
+    from sluice.operators.profile import profile_columns
+    from sluice.operators.quality import Rule, table_report
+
+    # Made-up columns named with a dot, a space and a backtick.
+    df = spark.createDataFrame([(1, "a", "x"), (2, None, "x")], "`a.b` int, `c d` string, `e``f` string")
+    assert steps.select_columns(df, ["A.B", "e`f"]).columns == ["A.B", "e`f"]
+    rules = [Rule(1, "t", "c d", "not_null", None, 0.0, "warn"), Rule(2, "t", "e`f", "unique", None, 0.0, "warn")]
+    got = {r.rule_id: r.failed for r in table_report(df, rules).collect()}
+    assert got == {1: 1, 2: 2}
+    assert {r.column_name: r.nulls for r in profile_columns(df).collect()} == {"a.b": 0, "c d": 1, "e`f": 0}
