@@ -109,9 +109,67 @@ def write_target(df: DataFrame, target: dict, mode: str) -> int:
     return int(observation.get.get("rows", 0))
 
 
+def is_stream(source: dict) -> bool:
+    return _flag(source.get("stream", "false"))
+
+
+def run_stream_job(spark: SparkSession, source: dict, target: dict, mode: str, steps=None) -> JobResult:
+    """Take every file that arrived since the last run, once, and stop.
+
+    The source needs a declared ``schema`` (streams never infer) and the
+    target a ``checkpoint`` folder, which records the files already taken:
+    a rerun resumes there, and a run with nothing new writes nothing. File
+    targets are exactly once; database targets append per batch (at least
+    once).
+    """
+    from sluice.streaming import ingest
+
+    missing = [("missing_key", k) for k, e in (("schema", source), ("checkpoint", target)) if not e.get(k)]
+    if missing:
+        raise specs.SpecError(missing)
+    if specs.connection_type(source) != "filesystem":
+        raise specs.SpecError([("unknown_source_type", "streams read files")])
+    stream = ingest.read_stream(
+        spark,
+        source["filePath"],
+        str(source["fileType"]),
+        source["schema"],
+        options=source.get("options"),
+        max_files_per_trigger=int(source.get("maxFilesPerTrigger", ingest.DEFAULT_FILES_PER_TRIGGER)),
+    )
+    stream = apply_steps(stream, list(source.get("steps") or []) + list(target.get("steps") or []) + list(steps or []))
+    ct = specs.connection_type(target)
+    if ct == "filesystem":
+        run = ingest.stream_files(
+            stream,
+            target["filePath"],
+            target["checkpoint"],
+            target_type=str(target["fileType"]).lower().replace("jsonl", "json"),
+            partition_by=target.get("partitionBy"),
+        )
+    elif ct in jdbc.DRIVERS:
+        run = ingest.stream_to_jdbc(stream, target, target["checkpoint"])
+    else:
+        raise specs.SpecError([("unknown_target_type", target.get("connectionType"))])
+    written = run.rows_written if run.rows_written is not None else run.input_rows
+    return JobResult(specs.connection_type(source), ct, "append", written, specs.redact(target))
+
+
 def run_job(spark: SparkSession, spec, steps=None) -> JobResult:
-    """Check, read, reshape and write; return what was done."""
-    source, target, mode = plan_job(spark, spec)
+    """Check, read, reshape and write; return what was done.
+
+    A source with ``"stream": "true"`` runs as an incremental load (see
+    ``run_stream_job``).
+    """
+    endpoints = specs.load_spec(spec)
+    source = next((e for e in endpoints if specs.role(e) == "source"), {})
+    if is_stream(source):
+        problems = specs.check_spec(endpoints)
+        if problems:
+            raise specs.SpecError(problems)
+        target = next(e for e in endpoints if specs.role(e) == "target")
+        return run_stream_job(spark, source, target, "append", steps)
+    source, target, mode = plan_job(spark, endpoints)
     all_steps = list(source.get("steps") or []) + list(target.get("steps") or []) + list(steps or [])
     df = apply_steps(read_source(spark, source), all_steps)
     rows = write_target(df, target, mode)

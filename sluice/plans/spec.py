@@ -9,8 +9,8 @@ Optional keys understood by the engine, beyond the original vocabulary:
 ``options`` (object of reader or writer options), ``partitionBy`` (list),
 ``singleFile`` (``"true"``), ``steps`` (list of reshaping steps),
 ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` for
-parallel JDBC reads, and ``passwordEnv`` (name of an environment variable that
-holds the password).
+parallel JDBC reads, ``passwordEnv`` (name of an environment variable that
+holds the password), and ``stream`` with ``checkpoint`` for incremental loads.
 """
 
 from __future__ import annotations

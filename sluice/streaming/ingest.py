@@ -34,6 +34,9 @@ from sluice.sources.files import CORRUPT_COLUMN, LOSSLESS_CSV_READ, _as_schema
 
 BATCH_COLUMN = "batch_id"
 
+# Name of the observed metric that counts the rows each batch writes.
+WRITTEN = "rows_written"
+
 # Files per micro-batch unless the caller says otherwise.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
@@ -42,6 +45,7 @@ DEFAULT_FILES_PER_TRIGGER = 1000
 class StreamRun:
     batches: int
     input_rows: int
+    rows_written: int | None = None
 
 
 def read_stream(
@@ -83,7 +87,12 @@ def run_available(writer) -> StreamRun:
     progress = query.recentProgress
     batches = sum(1 for p in progress if p.get("numInputRows", 0) > 0)
     rows = sum(int(p.get("numInputRows", 0)) for p in progress)
-    return StreamRun(batches, rows)
+    written = []
+    for p in progress:
+        seen = (p.get("observedMetrics") or {}).get(WRITTEN)
+        if seen is not None:
+            written.append(int(seen["rows"]))
+    return StreamRun(batches, rows, sum(written) if written else None)
 
 
 def stream_files(
@@ -97,6 +106,7 @@ def stream_files(
 ) -> StreamRun:
     """Append the stream to a file target, exactly once."""
     df = transform(stream) if transform else stream
+    df = df.observe(WRITTEN, F.count(F.lit(1)).alias("rows"))
     writer = (
         df.writeStream.format(target_type)
         .outputMode("append")

@@ -55,3 +55,27 @@ def test_running_counts_match_batch(spark, tmp):
         stream_quality.track_rule_counts(stream, rules, {}, state, ckpt)
     got = {r.rule_id: (r.failed, r.total) for r in stream_quality.running_report(spark, rules, state).collect()}
     assert got == {1: (2, 4), 2: (1, 4)}
+
+
+def test_stream_from_a_job_spec(spark, tmp):
+    import pytest
+
+    from sluice.plans.job import run_job
+    from sluice.plans.spec import SpecError
+
+    src, tgt = f"{tmp}/in", f"{tmp}/out"
+    spec = [
+        {"type": "source", "connectionType": "fileSystem", "filePath": src, "fileType": "csv",
+         "stream": "true", "schema": "k int, v string", "steps": [{"op": "filter", "column": "v", "value": "a"}]},
+        {"type": "target", "connectionType": "fileSystem", "filePath": tgt, "fileType": "parquet",
+         "checkpoint": f"{tmp}/ckpt"},
+    ]
+    _drop(src, "a.csv", "k,v\n1,a\n2,b\n")
+    assert run_job(spark, spec).rows_written == 1
+    _drop(src, "b.csv", "k,v\n3,a\n")
+    assert run_job(spark, spec).rows_written == 1
+    assert run_job(spark, spec).rows_written == 0
+    assert sorted(r.k for r in spark.read.parquet(tgt).collect()) == [1, 3]
+    no_checkpoint = [dict(spec[0]), {k: v for k, v in spec[1].items() if k != "checkpoint"}]
+    with pytest.raises(SpecError):
+        run_job(spark, no_checkpoint)
