@@ -74,6 +74,40 @@ def _keep_parse_whole(df: DataFrame, first: str) -> DataFrame:
     return df.withColumn(CORRUPT_COLUMN, F.when(keep, F.col(CORRUPT_COLUMN)))
 
 
+def field_count(raw) -> "F.Column":
+    """Fields in a raw CSV record: commas outside quoted sections, plus one."""
+    unquoted = F.regexp_replace(raw, r'"(?:[^"]|"")*"', "")
+    return F.size(F.split(unquoted, ",", -1))
+
+
+def empty_fields_as_text(df: DataFrame, names) -> DataFrame:
+    """Give fields that are present but empty the empty text instead of null.
+
+    Spark's reader reports an empty field as null. For reports on the field
+    text as written, an empty field is the empty string, and only the fields a
+    short record lacks stay null; those are found from the record's raw text.
+    """
+    raw = F.col(CORRUPT_COLUMN)
+    n = field_count(raw)
+    fixed = []
+    for i, name in enumerate(names):
+        c = col(name)
+        present = raw.isNull() | (F.lit(i) < n)
+        fixed.append(F.when(c.isNull() & present, F.lit("")).otherwise(c).alias(name))
+    rest = [col(c) for c in df.columns if c not in set(names)]
+    return df.select(*fixed, *rest)
+
+
+def read_text_records(spark: SparkSession, path, *, numbered: bool = False) -> DataFrame:
+    """Every record as the field text written, by header column.
+
+    An empty field is the empty string; a field the record lacks is null.
+    """
+    names = read_csv_header(spark, path, TREE)
+    recs = read_csv_records(spark, path, text_schema(names), keep_corrupt=True, numbered=numbered)
+    return empty_fields_as_text(recs, names).drop(CORRUPT_COLUMN)
+
+
 def read_csv_records(
     spark: SparkSession, path, schema=None, *, keep_corrupt: bool = True, numbered: bool = True
 ) -> DataFrame:
