@@ -4,18 +4,18 @@ Landing files are read with Spark's own readers; these helpers add where each
 record came from (``file_path``) and its position among the data records of
 its file (``record_no``, from 1), which quarantine reports and monitoring need.
 
-Multi-line CSV files and JSON-lines files are read front to back by a single
-task each, so the order of rows inside a task is file order. A
-``monotonically_increasing_id`` taken right after the scan is therefore
-increasing within a file, and the record number is its distance from the
-smallest id of the same file. That smallest id is a per-file aggregate (one
-row per file, combined map-side), joined back on the file path: no window
-puts a whole file into one sort.
+Each split of a file is read front to back by one task, so the order of rows
+inside a task is file order. A ``monotonically_increasing_id`` taken right
+after the scan is therefore increasing within a split, and the record number
+is its distance from the smallest id of the split plus the rows of the
+earlier splits of the file. Those are per-split aggregates (one row per
+split, combined map-side), joined back on file and split: no window puts a
+whole file into one sort.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -29,27 +29,43 @@ RECORD_NO = "record_no"
 BROADCAST_FILES = 100_000
 
 
-def number_records(df: DataFrame, path=None) -> DataFrame:
+def number_records(df: DataFrame, path=None, block=None) -> DataFrame:
     """Add ``file_path`` and ``record_no``; call it directly on a file scan.
 
-    ``path`` is the column naming each row's file; by default the scan's
-    ``_metadata.file_path``.
+    ``path`` and ``block`` name each row's file and the start offset of the
+    split it was read from (by default the scan's ``_metadata.file_path`` and
+    ``_metadata.file_block_start``). A splittable file (JSON lines, CSV
+    without multi-line records) may be read as several splits by several
+    tasks; records are numbered inside each split from the scan order, and
+    each split is offset by the rows of the splits before it in the same
+    file. The split table has one row per split, so its window and its join
+    stay small.
     """
     row_id = "__row_id"
     path = F.col("_metadata.file_path") if path is None else path
-    df = df.withColumn(FILE_PATH, path).withColumn(
-        row_id, F.monotonically_increasing_id()
+    block = F.col("_metadata.file_block_start") if block is None else block
+    df = (
+        df.withColumn(FILE_PATH, path)
+        .withColumn("__block", block)
+        .withColumn(row_id, F.monotonically_increasing_id())
     )
-    firsts = df.groupBy(FILE_PATH).agg(F.min(row_id).alias("__first_id"))
-    # One row per file: broadcast it when the file listing shows it is small,
-    # so the records themselves are never shuffled; beyond that, leave the
-    # strategy to Spark (sort-merge, with adaptive skew handling).
+    earlier = Window.partitionBy(FILE_PATH).orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        df.groupBy(FILE_PATH, "__block")
+        .agg(F.min(row_id).alias("__first_id"), F.count(F.lit(1)).alias("__rows"))
+        .withColumn("__before", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
+        .drop("__rows")
+    )
+    # One row per split: broadcast it when the file listing shows it is
+    # small, so the records themselves are never shuffled; beyond that, leave
+    # the strategy to Spark (sort-merge, with adaptive skew handling).
     if len(df.inputFiles()) <= BROADCAST_FILES:
-        firsts = F.broadcast(firsts)
+        splits = F.broadcast(splits)
+    number = F.col(row_id) - F.col("__first_id") + F.col("__before") + 1
     return (
-        df.join(firsts, FILE_PATH)
-        .withColumn(RECORD_NO, (F.col(row_id) - F.col("__first_id") + 1).cast("int"))
-        .drop(row_id, "__first_id")
+        df.join(splits, [FILE_PATH, "__block"])
+        .withColumn(RECORD_NO, number.cast("int"))
+        .drop(row_id, "__first_id", "__before", "__block")
     )
 
 

@@ -139,10 +139,15 @@ def stream_with_quarantine(
     the source ``file_path`` and the ``record_no`` of each record. Outputs are
     partitioned by ``batch_id``.
     """
-    source = stream.withColumn(FILE_PATH, F.input_file_name())
+    source = stream.withColumn(FILE_PATH, F.col("_metadata.file_path")).withColumn(
+        "__split", F.col("_metadata.file_block_start")
+    )
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        numbered = number_records(batch, F.col(FILE_PATH)) if keep_lineage else batch
+        if keep_lineage:
+            numbered = number_records(batch, F.col(FILE_PATH), F.col("__split")).drop("__split")
+        else:
+            numbered = batch.drop("__split")
         numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             ok = numbered.where(F.col(CORRUPT_COLUMN).isNull())

@@ -95,3 +95,18 @@ def test_type_ladder(spark):
     got = {r.column_name: r.spark_type for r in infer_types(df, cols).collect()}
     assert got == {"i": "int", "d": "double", "b": "boolean", "dt": "date", "ts": "timestamp",
                    "s": "string", "e": "string", "big": "bigint"}
+
+
+def test_numbering_across_splits_of_one_file(spark, tmp):
+    from sluice.landing.records import read_json_records
+
+    # A made-up JSON-lines file large enough to be read as several splits.
+    _write(f"{tmp}/j", "big.jsonl", "".join('{"k": %d}\n' % i for i in range(60000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200000")
+    try:
+        recs = read_json_records(spark, f"{tmp}/j", "k int")
+        assert recs.rdd.getNumPartitions() > 1
+        assert all(r.record_no == r.k + 1 for r in recs.select("k", "record_no").collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
