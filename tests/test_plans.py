@@ -47,3 +47,19 @@ def test_value_rules_count_distinct_values_first(spark, sf01, capsys):
     # every scan of a checked table reads a single column
     for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
         assert schema.count(":") <= 2, schema
+
+
+def test_record_numbers_do_not_shuffle_records(spark, tmp, capsys):
+    import os
+
+    from sluice.landing.records import read_csv_records
+
+    os.makedirs(f"{tmp}/land")
+    for i in range(3):
+        with open(f"{tmp}/land/f{i}.csv", "w", encoding="utf-8") as fh:
+            fh.write("a,b\n" + "".join(f"{j},x{j}\n" for j in range(100)))
+    read_csv_records(spark, f"{tmp}/land").explain("simple")
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan
+    probe_side = plan.split("BroadcastHashJoin", 1)[1].split("BroadcastExchange", 1)[0]
+    assert "Exchange" not in probe_side  # the records are read and joined in place
