@@ -7,9 +7,11 @@ is addressed as database and bare table name; ``schemaName`` is accepted and
 ignored.
 
 A whole-table read is one task unless the spec names a numeric
-``partitionColumn`` with ``lowerBound``, ``upperBound`` and ``numPartitions``.
-Spark then issues one range query per partition; the bounds only split the
-work, rows outside them and rows whose column is null are still read. A
+``partitionColumn`` with ``numPartitions`` (and optionally ``lowerBound`` and
+``upperBound``; missing bounds are taken from the column's range by one
+aggregate query in the database). Spark then issues one range query per
+partition; the bounds only split the work, rows outside them and rows whose
+column is null are still read. A
 ``query`` key runs that SQL inside the database and reads its result.
 """
 
@@ -94,8 +96,32 @@ def jdbc_options(endpoint: dict, *, for_read: bool = True) -> dict:
     return opts
 
 
+def bounds_query(endpoint: dict) -> str:
+    """SQL that the database answers with the partition column's range."""
+    column = _checked(endpoint["partitionColumn"], "partition column")
+    source = f"({endpoint['query']}) src" if endpoint.get("query") else table_name(endpoint)
+    return f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {source}"
+
+
+def with_bounds(spark: SparkSession, endpoint: dict) -> dict:
+    """Fill missing ``lowerBound``/``upperBound`` from the column's range.
+
+    One small aggregate query runs inside the database; the bounds only
+    split the work, so every row is still read.
+    """
+    if not endpoint.get("partitionColumn") or (endpoint.get("lowerBound") and endpoint.get("upperBound")):
+        return endpoint
+    probe = {k: v for k, v in endpoint.items() if k not in ("partitionColumn", "numPartitions")}
+    probe["query"] = bounds_query(endpoint)
+    row = spark.read.format("jdbc").options(**jdbc_options(probe)).load().first()
+    lo = row["lo"] if row is not None and row["lo"] is not None else 0
+    hi = row["hi"] if row is not None and row["hi"] is not None else lo
+    return dict(endpoint, lowerBound=str(lo), upperBound=str(hi))
+
+
 def read_jdbc(spark: SparkSession, endpoint: dict) -> DataFrame:
     """Read a table, a partitioned table or a query result."""
+    endpoint = with_bounds(spark, endpoint)
     return spark.read.format("jdbc").options(**jdbc_options(endpoint)).load()
 
 

@@ -63,3 +63,14 @@ def test_mongo_uri_encodes_credentials():
 def test_missing_mongo_connector_is_clear(spark):
     with pytest.raises(RuntimeError, match="connector"):
         mongo.require_connector(spark)
+
+
+def test_bounds_query_for_partitioned_reads():
+    ep = _pg(partitionColumn="pu_zone", numPartitions="8")
+    assert jdbc.bounds_query(ep) == 'SELECT MIN(pu_zone) AS lo, MAX(pu_zone) AS hi FROM "Staging".newToday'
+    q = jdbc.bounds_query(_pg(partitionColumn="x", query="select x from t"))
+    assert q.endswith("FROM (select x from t) src")
+    with pytest.raises(ValueError):
+        jdbc.bounds_query(_pg(partitionColumn="x; drop"))
+    given = _pg(partitionColumn="pu_zone", numPartitions="8", lowerBound="1", upperBound="9")
+    assert jdbc.with_bounds(None, given) is given
