@@ -120,7 +120,9 @@ def run_stream_job(spark: SparkSession, source: dict, target: dict, mode: str, s
     target a ``checkpoint`` folder, which records the files already taken:
     a rerun resumes there, and a run with nothing new writes nothing. File
     targets are exactly once; database targets append per batch (at least
-    once).
+    once). A file target that names a ``quarantine`` folder receives only
+    the records that parse; the others go there raw, with their file and
+    record number, each batch replacing its own output on a retry.
     """
     from sluice.streaming import ingest
 
@@ -129,16 +131,30 @@ def run_stream_job(spark: SparkSession, source: dict, target: dict, mode: str, s
         raise specs.SpecError(missing)
     if specs.connection_type(source) != "filesystem":
         raise specs.SpecError([("unknown_source_type", "streams read files")])
+    quarantine = target.get("quarantine")
     stream = ingest.read_stream(
         spark,
         source["filePath"],
         str(source["fileType"]),
         source["schema"],
         options=source.get("options"),
+        corrupt_column=file_source.CORRUPT_COLUMN if quarantine else None,
         max_files_per_trigger=int(source.get("maxFilesPerTrigger", ingest.DEFAULT_FILES_PER_TRIGGER)),
     )
-    stream = apply_steps(stream, list(source.get("steps") or []) + list(target.get("steps") or []) + list(steps or []))
+    all_steps = list(source.get("steps") or []) + list(target.get("steps") or []) + list(steps or [])
     ct = specs.connection_type(target)
+    if quarantine and ct == "filesystem":
+        # Rejected records go raw to the quarantine; steps shape the good rows.
+        run = ingest.stream_with_quarantine(
+            stream,
+            target["filePath"],
+            quarantine,
+            target["checkpoint"],
+            good=lambda rows: apply_steps(rows.drop(file_source.CORRUPT_COLUMN), all_steps),
+            target_type=str(target["fileType"]).lower().replace("jsonl", "json"),
+        )
+        return JobResult(specs.connection_type(source), ct, "append", run.input_rows, specs.redact(target))
+    stream = apply_steps(stream, all_steps)
     if ct == "filesystem":
         run = ingest.stream_files(
             stream,

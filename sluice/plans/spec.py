@@ -10,7 +10,8 @@ Optional keys understood by the engine, beyond the original vocabulary:
 ``singleFile`` (``"true"``), ``steps`` (list of reshaping steps),
 ``partitionColumn``/``lowerBound``/``upperBound``/``numPartitions`` for
 parallel JDBC reads, ``passwordEnv`` (name of an environment variable that
-holds the password), and ``stream`` with ``checkpoint`` for incremental loads.
+holds the password), and ``stream`` with ``checkpoint`` (and optionally
+``quarantine``) for incremental loads.
 """
 
 from __future__ import annotations

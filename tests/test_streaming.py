@@ -79,3 +79,21 @@ def test_stream_from_a_job_spec(spark, tmp):
     no_checkpoint = [dict(spec[0]), {k: v for k, v in spec[1].items() if k != "checkpoint"}]
     with pytest.raises(SpecError):
         run_job(spark, no_checkpoint)
+
+
+def test_stream_spec_with_quarantine(spark, tmp):
+    from sluice.plans.job import run_job
+
+    src = f"{tmp}/in"
+    spec = [
+        {"type": "source", "connectionType": "fileSystem", "filePath": src, "fileType": "csv",
+         "stream": "true", "schema": "k int, v string"},
+        {"type": "target", "connectionType": "fileSystem", "filePath": f"{tmp}/good", "fileType": "parquet",
+         "checkpoint": f"{tmp}/ckpt", "quarantine": f"{tmp}/bad"},
+    ]
+    # Made-up file: a value of the wrong type and a short record.
+    _drop(src, "a.csv", "k,v\n1,a\nzz,b\n3\n")
+    run_job(spark, spec)
+    run_job(spark, spec)
+    assert sorted(r.k for r in spark.read.parquet(f"{tmp}/good").collect()) == [1]
+    assert sorted(r.raw for r in spark.read.json(f"{tmp}/bad").collect()) == ["3", "zz,b"]
