@@ -137,7 +137,9 @@ def stream_with_quarantine(
     The stream must carry a corrupt-record column. ``good`` maps the parsed
     rows to the target layout. With ``keep_lineage`` both outputs also hold
     the source ``file_path`` and the ``record_no`` of each record. Outputs are
-    partitioned by ``batch_id``.
+    partitioned by ``batch_id``. Each micro-batch (bounded by the stream's
+    files per trigger) is parsed once and held, memory and disk, while its
+    two outputs are written.
     """
     source = stream.withColumn(FILE_PATH, F.col("_metadata.file_path")).withColumn(
         "__split", F.col("_metadata.file_block_start")
