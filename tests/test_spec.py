@@ -148,3 +148,18 @@ def test_routes_summary_counts_decisions(spark, data_root, which):
     got = {(r.status, r.source_type, r.target_type, r.save_mode): r.specs
            for r in spec_routes_summary(spark, tables_dir).collect()}
     assert got == dict(decided)
+
+
+def test_command_line_check_only_reads_nothing(tmp, capsys, spark):
+    from sluice.__main__ import main
+
+    spec = f"{tmp}/job.json"
+    with open(spec, "w", encoding="utf-8") as fh:
+        json.dump([
+            {"type": "source", "connectionType": "fileSystem", "filePath": f"{tmp}/missing", "fileType": "csv"},
+            {"type": "target", "connectionType": "fileSystem", "filePath": f"{tmp}/out", "fileType": "orc"},
+        ], fh)
+    assert main(["--check-only", spec]) == 0
+    out = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert out["status"] == "ok" and out["save_mode"] == "errorifexists"
+    assert main(["--check-only", f"{tmp}/nope.json"]) == 1
