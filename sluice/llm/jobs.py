@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.jobs.catalog import table
 
-from . import exact_dedup, sharding
+from . import bpe, exact_dedup, packing, sharding
 from .common import text_of
 
 
+def tokenizer(name: str) -> str:
+    """A tokenizer file of the folder that ``TOKENIZER_DIR`` names."""
+    return bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents packed into training sequences of at most 2048 tokens."""
+    docs = table(spark, tables_dir, "documents")
+    return packing.pack(docs, tokenizer("word_bpe_49k.json"), keep_ids=False)
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with the one that stays among equal texts."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -34,3 +47,16 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of each document's token ids and of the text decoded from them."""
+    vocabulary = tokenizer("byte_bpe_50k.json")
+    encode, decode = bpe.encode_udf(vocabulary), bpe.decode_udf(vocabulary)
+    docs = table(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
+    return docs.select("doc_id", "ids", decode("ids").alias("decoded")).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
