@@ -109,7 +109,8 @@ def encode_udf(tokenizer_json: str) -> Callable[[Column], Column]:
         values = np.frombuffer(b"".join(ids), "<i4")
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
 
-    return encode
+    # Otherwise a plan that also decodes the ids encodes each text twice.
+    return encode.asNondeterministic()
 
 
 def decode_udf(tokenizer_json: str) -> Callable[[Column], Column]:
@@ -117,7 +118,10 @@ def decode_udf(tokenizer_json: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        back = encoder(tokenizer_json).tokenizer.decode
-        return pa.array([back(x.as_py() or [], skip_special_tokens=False) for x in ids], pa.string())
+        back, values = encoder(tokenizer_json).tokenizer.decode, ids.values.to_numpy()
+        ends = ids.offsets.to_pylist()
+        return pa.array(
+            [back(values[a:b].tolist(), skip_special_tokens=False) for a, b in zip(ends, ends[1:])], pa.string()
+        )
 
     return decode
