@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.jobs.catalog import table
 
-from . import bpe, exact_dedup, packing, sharding
+from . import bpe, exact_dedup, packing, sharding, simhash
 from .common import text_of
 
 
@@ -30,6 +30,11 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact_dedup.mark_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash and the smallest id among its near-duplicates."""
+    return simhash.near_duplicates(table(spark, tables_dir, "documents"), words=4, max_bits=4)
+
+
 def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents in 24 shards of nearly equal size; equal texts lie side by side."""
     rows = table(spark, tables_dir, "documents").select(
