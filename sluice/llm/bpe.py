@@ -10,17 +10,21 @@ words that recur, are encoded once each and joined again.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.decoders import ByteLevel
 
 SPACE = " \t\n\r\x0b\x0c"
+#: Latin letters that no normal form or letter class treats specially.
+LETTER = "A-Za-zÀ-ÖØ-Þß-öø-ÿ"
 
 #: Encoded fragments that a worker remembers, by their characters and a share for each entry.
 REMEMBERED_CHARS = 60_000_000
@@ -30,10 +34,32 @@ GROUP_CHARS = 2_000_000
 
 
 def forced_boundaries(tokenizer: Tokenizer) -> bool:
-    """Whether no token of the vocabulary has white space behind another character."""
+    """Whether no token of the vocabulary has white space behind another
+    character, or an ASCII character that is no letter behind a letter."""
     spelt_out = ByteLevel().decode
-    inside = re.compile(rf"\S[{SPACE}]").search
-    return not any(inside(spelt_out([token])) for token in tokenizer.get_vocab())
+    suffix = tokenizer.model.end_of_word_suffix or ""
+    inside = re.compile(rf"\S[{SPACE}]|[{LETTER}](?![{LETTER}])[\x00-\x7f]").search
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    return not any(inside(spelt_out([t.removesuffix(suffix)])) for t in tokenizer.get_vocab() if t not in special)
+
+
+def word_encoder(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The same merges for single words, in a library that is quick at short strings.
+
+    Vocabularies that mark the end of words get a NUL character for that mark.
+    """
+    # Vocabulary entries spell printable Latin-1 bytes as themselves, the others from code point 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    suffix = tokenizer.model.end_of_word_suffix
+    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {}
+    for token, rank in tokenizer.get_vocab().items():
+        if token not in special:
+            ends = suffix and token.endswith(suffix)
+            ranks[bytes(byte_of[c] for c in (token.removesuffix(suffix) if ends else token)) + b"\0" * bool(ends)] = rank
+    return tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
 
 class FragmentEncoder:
@@ -45,15 +71,28 @@ class FragmentEncoder:
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
         self.held = 0
+        self.is_word = lambda fragment: None
         drops_space = not self.tokenizer.encode(SPACE, add_special_tokens=False).ids
+        # A word ends for certain where an ASCII character follows that is no letter.
+        word, other = rf"[{LETTER}]++(?![^\x00-\x7f])", f"[^{SPACE}]+"
         if not forced_boundaries(self.tokenizer):
             self.cut = lambda text: [text]
-        elif drops_space:
-            self.cut = re.compile(f"[^{SPACE}]+").findall
+            return
+        self.word_end = "\0" if self.tokenizer.model.end_of_word_suffix else ""
+        self.word_ids = word_encoder(self.tokenizer).encode_ordinary
+        self.is_word = re.compile(f"{'' if drops_space else ' ?'}[{LETTER}]+").fullmatch
+        if drops_space:
+            words = re.compile(f"{word}|{other}").findall
+            folds = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
+            # Lower case of a sigma depends on what follows, and special tokens keep their case.
+            self.cut = lambda text: words(text.lower() if folds and "\u03a3" not in text and "<|" not in text else text)
+            if not folds:
+                return
+            self.is_word = re.compile(f"[{LETTER.replace('A-Z', '').replace('À-ÖØ-Þ', '')}]+").fullmatch
         else:
             # Rarer white space may belong to the run that follows it, so it is no left side of a cut.
             other_space = re.compile(rf"[^\S{SPACE}]").search
-            plain = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
+            plain = re.compile(f"[{SPACE}]*(?:{word}|{other})|[{SPACE}]+").findall
             careful = re.compile(rf"(?<=\S)(?=[{SPACE}])").split
             self.cut = lambda text: careful(text) if other_space(text) else plain(text)
 
@@ -65,8 +104,14 @@ class FragmentEncoder:
             new, self.held = list(fragments), 0
             size = sum(map(len, new)) + ENTRY_CHARS * len(new)
         self.held += size
-        for f, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[f] = np.array(e.ids, "<u4").tobytes()
+        rest = []
+        for f in new:
+            if self.is_word(f):
+                self.known[f] = array("I", self.word_ids(f + self.word_end)).tobytes()
+            else:
+                rest.append(f)
+        for f, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[f] = array("I", e.ids).tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """For each text its ids, as little-endian unsigned 32-bit numbers; null reads as empty."""
