@@ -27,7 +27,7 @@ SPACE = " \t\n\r\x0b\x0c"
 LETTER = "A-Za-zÀ-ÖØ-Þß-öø-ÿ"
 
 #: Encoded fragments that a worker remembers, by their characters and a share for each entry.
-REMEMBERED_CHARS = 60_000_000
+REMEMBERED_CHARS = 40_000_000
 ENTRY_CHARS = 100
 #: Characters of text whose fragments are held at a time.
 GROUP_CHARS = 2_000_000
@@ -135,6 +135,11 @@ def encoder(tokenizer_json: str) -> FragmentEncoder:
     return FragmentEncoder(tokenizer_json)
 
 
+@lru_cache(maxsize=2)
+def decoder(tokenizer_json: str) -> Tokenizer:
+    return Tokenizer.from_str(tokenizer_json)
+
+
 def read_tokenizer(path: str) -> str:
     """The tokenizer file's JSON text, read where the job is started and sent along with it."""
     with open(path, encoding="utf-8") as file:
@@ -163,7 +168,7 @@ def decode_udf(tokenizer_json: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        back, values = encoder(tokenizer_json).tokenizer.decode, ids.values.to_numpy()
+        back, values = decoder(tokenizer_json).decode, ids.values.to_numpy()
         ends = ids.offsets.to_pylist()
         return pa.array(
             [back(values[a:b].tolist(), skip_special_tokens=False) for a, b in zip(ends, ends[1:])], pa.string()
