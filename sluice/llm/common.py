@@ -43,3 +43,15 @@ def without(df: DataFrame, *names: str) -> DataFrame:
 def text_of(name: str) -> Column:
     """The text column, null read as the empty text."""
     return F.coalesce(col(name).cast("string"), F.lit(""))
+
+
+def row_key(text: str, doc_id: str) -> list[Column]:
+    """Columns ``k1`` and ``k2``, 128 bits that tell documents apart.
+
+    Only rows that repeat both text and ``doc_id`` have equal keys, so no key
+    is frequent in a table whose ids are unique.
+    """
+    return [
+        F.xxhash64(col(doc_id), text_of(text)).alias("k1"),
+        F.xxhash64(F.lit(1), col(doc_id), text_of(text)).alias("k2"),
+    ]

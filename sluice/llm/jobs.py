@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.jobs.catalog import table
 
-from . import bpe, exact_dedup, packing, sharding, simhash
+from . import bpe, exact_dedup, packing, sharding, simhash, surrogates, toxicity
 from .common import text_of
 
 
@@ -24,6 +24,25 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack(docs, tokenizer("word_bpe_49k.json"), keep_ids=False)
 
 
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
+    """Learn from labelled documents, a quarter of them left out to measure the model on."""
+    return toxicity.train(docs, labels.filter(~held_out(4, 2)))
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document is in one of ``parts`` equal parts, dealt out by ``doc_id``."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == part, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity from 0 to 1, and whether the model had its label to learn from."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    score = toxicity_model(docs, table(spark, tables_dir, "labels")).score_udf()
+    return docs.select("doc_id", held_out(4, 2).alias("held_out"), score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int")
+    )
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with the one that stays among equal texts."""
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -35,6 +54,17 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, tables_dir, "documents"), words=4, max_bits=4)
 
 
+def surrogate_key() -> str:
+    """The key of all surrogates, from ``SURROGATE_KEY``; set it to keep them from being guessed."""
+    return os.environ.get("SURROGATE_KEY", "sluice")
+
+
+def private_data_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with surrogates for personal data and secrets, and how many each one has."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_private(docs, surrogate_key())
+
+
 def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents in 24 shards of nearly equal size; equal texts lie side by side."""
     rows = table(spark, tables_dir, "documents").select(

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import col, stored, text_of
+from .common import col, row_key, stored, text_of
 from .graph import connected_components
 
 SEED = 42
@@ -181,17 +181,12 @@ def _rows(docs: DataFrame, words: int, text: str, doc_id: str) -> DataFrame:
         docs.select(
             col(doc_id).alias("doc_id"),
             simhash_udf(words)(text_of(text).cast("binary")).alias("print"),
-            F.struct(col(doc_id).isNull().alias("unnamed"), col(doc_id).alias("doc_id"), *_row_key(text, doc_id)).alias("pick"),
+            F.struct(col(doc_id).isNull().alias("unnamed"), col(doc_id).alias("doc_id"), *row_key(text, doc_id)).alias("pick"),
         ),
         "simhash",
     )
 
 
-def _row_key(text: str, doc_id: str) -> list[Column]:
-    """128 bits that tell rows apart, unless they repeat both text and ``doc_id``."""
-    return [F.xxhash64(col(doc_id), text_of(text)).alias("k1"), F.xxhash64(F.lit(1), col(doc_id), text_of(text)).alias("k2")]
-
-
 def near_duplicates(
     docs: DataFrame, words: int = 4, max_bits: int = 4, text: str = "text", doc_id: str = "doc_id"
 ) -> DataFrame:
@@ -217,6 +212,6 @@ def drop_near_duplicates(
     """One row of ``docs`` from each component of ``near_duplicates``: the smallest ``doc_id``."""
     kept = _components(_rows(docs, words, text, doc_id), max_bits).select("first.k1", "first.k2").distinct()
     keys = ["k1", "k2"]
-    tagged = docs.select(F.struct(*(col(c) for c in docs.columns)).alias("row"), *_row_key(text, doc_id))
+    tagged = docs.select(F.struct(*(col(c) for c in docs.columns)).alias("row"), *row_key(text, doc_id))
     first = Window.partitionBy(*keys).orderBy(*keys)
     return tagged.join(kept, keys, "left_semi").withColumn("nth", F.row_number().over(first)).filter("nth = 1").select("row.*")
