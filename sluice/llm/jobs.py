@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.jobs.catalog import table
 
-from . import bpe, exact_dedup, packing, sharding, simhash, surrogates, toxicity
+from . import bpe, exact_dedup, multiset_hash, packing, sharding, simhash, surrogates, toxicity
 from .common import text_of
 
 
@@ -95,3 +95,17 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def paragraph_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-independent fingerprints of documents, and how alike they stay when half a text changes."""
+    found = multiset_hash.compare_with_edits(table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        multiset_hash.as_hex(F.col("sums")).alias("fingerprint"),
+        multiset_hash.as_hex(F.col("edited_sums")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
