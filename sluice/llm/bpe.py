@@ -16,12 +16,15 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.decoders import ByteLevel
 
+from .common import col, text_of
+
 SPACE = " \t\n\r\x0b\x0c"
 #: Latin letters that no normal form or letter class treats specially.
 LETTER = "A-Za-zÀ-ÖØ-Þß-öø-ÿ"
@@ -29,8 +32,8 @@ LETTER = "A-Za-zÀ-ÖØ-Þß-öø-ÿ"
 #: Encoded fragments that a worker remembers, by their characters and a share for each entry.
 REMEMBERED_CHARS = 40_000_000
 ENTRY_CHARS = 100
-#: Characters of text whose fragments are held at a time.
-GROUP_CHARS = 2_000_000
+#: Bytes of text whose fragments are held at a time.
+PORTION_BYTES = 2_000_000
 
 
 def forced_boundaries(tokenizer: Tokenizer) -> bool:
@@ -113,19 +116,23 @@ class FragmentEncoder:
         for f, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             self.known[f] = array("I", e.ids).tobytes()
 
-    def encode(self, texts: list[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: list[str | None]) -> list[bytes]:
         """For each text its ids, as little-endian unsigned 32-bit numbers; null reads as empty."""
+        cut = [self.cut(t) if t else [] for t in texts]
+        self._learn(set().union(*cut))
+        get = self.known.__getitem__
+        return [b"".join(map(get, fragments)) for fragments in cut]
+
+
+def portions(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut into runs of rows with about ``PORTION_BYTES`` of text, so that little is held at a time."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy())
         start = 0
-        while start < len(texts):
-            end, chars = start, 0
-            while end < len(texts) and (end == start or chars < GROUP_CHARS):
-                chars += len(texts[end] or "")
-                end += 1
-            cut = [self.cut(t) if t else [] for t in texts[start:end]]
-            self._learn(set().union(*cut))
-            get = self.known.__getitem__
-            for fragments in cut:
-                yield b"".join(map(get, fragments))
+        while start < len(ends):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + PORTION_BYTES, "right")))
+            yield batch.slice(start, end - start)
             start = end
 
 
@@ -146,6 +153,11 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+def _as_lists(ids: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0] + [len(x) // 4 for x in ids], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
 def encode_udf(tokenizer_json: str) -> Callable[[Column], Column]:
     """A function from a text column to its token ids, ``array<int>``.
 
@@ -154,13 +166,11 @@ def encode_udf(tokenizer_json: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = list(encoder(tokenizer_json).encode(texts.to_pylist()))
-        ends = np.cumsum([0] + [len(x) // 4 for x in ids], dtype=np.int32)
-        values = np.frombuffer(b"".join(ids), "<i4")
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, pa.int32()))
+        parts = portions([pa.RecordBatch.from_arrays([texts], ["text"])], "text")
+        found = [_as_lists(encoder(tokenizer_json).encode(part.column(0).to_pylist())) for part in parts]
+        return pa.concat_arrays(found) if found else _as_lists([])
 
-    # Otherwise a plan that also decodes the ids encodes each text twice.
-    return encode.asNondeterministic()
+    return encode
 
 
 def decode_udf(tokenizer_json: str) -> Callable[[Column], Column]:
@@ -168,10 +178,29 @@ def decode_udf(tokenizer_json: str) -> Callable[[Column], Column]:
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        back, values = decoder(tokenizer_json).decode, ids.values.to_numpy()
-        ends = ids.offsets.to_pylist()
-        return pa.array(
-            [back(values[a:b].tolist(), skip_special_tokens=False) for a, b in zip(ends, ends[1:])], pa.string()
-        )
+        back = decoder(tokenizer_json).decode
+        return pa.array([back(x.as_py() or [], skip_special_tokens=False) for x in ids], pa.string())
 
     return decode
+
+
+def round_trip(docs: DataFrame, tokenizer_json: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """``doc_id``, the token ``ids`` of each text and the text ``decoded`` from them.
+
+    Null and empty texts have no ids and decode to the empty text. Repeated
+    rows each get their row; other columns are not returned.
+    """
+    rows = docs.select(col(doc_id).alias("doc_id"), text_of(text).alias("text"))
+
+    def there_and_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = encoder(tokenizer_json)
+        back = known.tokenizer.decode
+        for part in portions(batches, "text"):
+            ids = known.encode(part.column("text").to_pylist())
+            decoded = [back(memoryview(x).cast("I").tolist(), skip_special_tokens=False) for x in ids]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), _as_lists(ids), pa.array(decoded, pa.string())], ["doc_id", "ids", "decoded"]
+            )
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInArrow(there_and_back, f"doc_id {kind}, ids array<int>, decoded string")

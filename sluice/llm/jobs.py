@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.jobs.catalog import table
 
-from . import bpe, exact_dedup, multiset_hash, packing, sharding, simhash, surrogates, toxicity
+from . import bpe, exact_dedup, html_text, multiset_hash, packing, sharding, simhash, suffix_tree, surrogates, toxicity
 from .common import text_of
 
 
@@ -18,12 +18,25 @@ def tokenizer(name: str) -> str:
     return bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
 
 
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = html_text.extract_text(table(spark, tables_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents packed into training sequences of at most 2048 tokens."""
     docs = table(spark, tables_dir, "documents")
     return packing.pack(docs, tokenizer("word_bpe_49k.json"), keep_ids=False)
 
 
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 probability, learnt from nine tenths of the documents."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = suffix_tree.train(docs.filter(~held_out(10, 0)))
+    return suffix_tree.score(docs, model).withColumn("held_out", held_out(10, 0))
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.Model:
     """Learn from labelled documents, a quarter of them left out to measure the model on."""
     return toxicity.train(docs, labels.filter(~held_out(4, 2)))
@@ -86,10 +99,8 @@ def byte_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Checksums of each document's token ids and of the text decoded from them."""
-    vocabulary = tokenizer("byte_bpe_50k.json")
-    encode, decode = bpe.encode_udf(vocabulary), bpe.decode_udf(vocabulary)
-    docs = table(spark, tables_dir, "documents").select("doc_id", encode("text").alias("ids"))
-    return docs.select("doc_id", "ids", decode("ids").alias("decoded")).select(
+    docs = bpe.round_trip(table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"))
+    return docs.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

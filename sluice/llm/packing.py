@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from .bpe import encoder
+from .bpe import encoder, portions
 from .common import col, stored
 
 PIECE_COLUMNS = "start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, part bigint, nth bigint"
@@ -84,7 +84,7 @@ def tokenized_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), Counter()
-        for batch in batches:
+        for batch in portions(batches, "text"):
             rows, ids, pieces = [], [], []
             for i, encoded in enumerate(encoder(tokenizer_json).encode(batch.column("text").to_pylist())):
                 encoded += end
