@@ -41,6 +41,12 @@ PRICES_CSV = "store_id string, item_code string, observed_on string, price strin
 # a price may be a number or text with a leading "$".
 PRICES_JSON = "store string, item string, date string, price string, cur string, channel string"
 
+# Member exports (JSON lines), nested or flat. Points may be numbers or text.
+MEMBERS_JSON = (
+    "_id struct<`$oid`: string>, name string, email string, "
+    "address struct<city: string, country: string, postcode: string>, city string, tags array<string>, points string"
+)
+
 # Rule-table names of the parsed families.
 RULE_TABLES = {"persons": "pers", "accounts": "acc", "performance": "perf"}
 

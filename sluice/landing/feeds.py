@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import col, money_text_to_decimal
+from sluice.functions.columns import money_text_to_decimal
 from sluice.operators.unify import conform, stack
 from sluice.sources.files import CORRUPT_COLUMN
 
@@ -91,7 +91,7 @@ def yearly_prices(prices: DataFrame) -> DataFrame:
         .groupBy("item_code", F.year("observed_on").alias("year"))
         .agg(
             F.count(F.lit(1)).alias("observations"),
-            F.avg("price").cast("double").alias("avg_price"),
+            (F.sum("price").cast("double") / F.count(F.lit(1))).alias("avg_price"),
         )
     )
 
@@ -141,47 +141,28 @@ def unify_members(docs: DataFrame, exports: DataFrame) -> DataFrame:
         {"member_id": F.col("doc_id"), "email": _email(F.col("email")), "city": F.col("address.city")},
         source="docs",
     )
-    fields = set(exports.columns)
-    addr_city = F.col("address.city") if "address" in fields else F.lit(None)
-    flat_city = F.col("city") if "city" in fields else F.lit(None)
-    good = exports.where(F.col(CORRUPT_COLUMN).isNull()) if CORRUPT_COLUMN in fields else exports
     b = conform(
-        good,
+        exports.where(F.col(CORRUPT_COLUMN).isNull()),
         MEMBER_SCHEMA,
         {
             "member_id": F.col("_id.`$oid`"),
-            "email": _email(F.col("email")) if "email" in fields else F.lit(None),
-            "city": F.coalesce(addr_city, flat_city),
+            "email": _email(F.col("email")),
+            "city": F.coalesce(F.col("address.city"), F.col("city")),
         },
         source="export",
     )
     return stack([a, b])
 
 
-# Layout of a members export; keys no record holds are added as nulls.
-MEMBER_EXPORT_FIELDS = (
-    ("name", "string"),
-    ("email", "string"),
-    ("address", "struct<city:string,country:string,postcode:string>"),
-    ("city", "string"),
-    ("tags", "array<string>"),
-    ("points", "string"),
-)
-
-
 def flatten_member_export(exports: DataFrame, with_corrupt: bool = True) -> DataFrame:
     """A members export with ``oid`` in place of ``_id``, in a fixed column order.
 
-    Field types come from the data (a field seen as number and as text is
-    text); a field absent from every record is null. With ``with_corrupt`` the
-    raw text of lines that did not parse is kept in ``corrupt_record``.
+    ``exports`` is read with ``sluice.landing.families.MEMBERS_JSON``, so a
+    field that no record holds is null and points are text in every delivery.
+    With ``with_corrupt`` the raw text of lines that did not parse is kept in
+    ``corrupt_record``.
     """
-    fields = set(exports.columns)
-    oid = F.col("_id.`$oid`") if "_id" in fields else F.lit(None).cast("string")
-    cols = [oid.alias("oid")]
-    for name, ddl in MEMBER_EXPORT_FIELDS:
-        cols.append(col(name) if name in fields else F.lit(None).cast(ddl).alias(name))
+    cols = [F.col("_id.`$oid`").alias("oid"), "name", "email", "address", "city", "tags", "points"]
     if with_corrupt:
-        corrupt = F.col(CORRUPT_COLUMN) if CORRUPT_COLUMN in fields else F.lit(None).cast("string")
-        cols.append(corrupt.alias("corrupt_record"))
+        cols.append(F.col(CORRUPT_COLUMN).alias("corrupt_record"))
     return exports.select(*cols)

@@ -17,17 +17,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import AtomicType, StringType, StructField, StructType
 
 from sluice.functions.columns import col
+from sluice.functions.storage import stored
 from sluice.sources.files import CORRUPT_COLUMN, read_csv, read_csv_header, read_json
 
 FILE_PATH = "file_path"
 RECORD_NO = "record_no"
 
-# Largest number of files whose first-record ids are broadcast (about 20 MB).
-BROADCAST_FILES = 100_000
-
 
 def number_records(df: DataFrame, path=None, block=None) -> DataFrame:
     """Add ``file_path`` and ``record_no``; call it directly on a file scan.
@@ -38,8 +36,8 @@ def number_records(df: DataFrame, path=None, block=None) -> DataFrame:
     without multi-line records) may be read as several splits by several
     tasks; records are numbered inside each split from the scan order, and
     each split is offset by the rows of the splits before it in the same
-    file. The split table has one row per split, so its window and its join
-    stay small.
+    file. The table of splits, one row each, is written to the shared folder,
+    so Spark knows its size when it picks the join.
     """
     row_id = "__row_id"
     path = F.col("_metadata.file_path") if path is None else path
@@ -56,11 +54,7 @@ def number_records(df: DataFrame, path=None, block=None) -> DataFrame:
         .withColumn("__before", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
         .drop("__rows")
     )
-    # One row per split: broadcast it when the file listing shows it is
-    # small, so the records themselves are never shuffled; beyond that, leave
-    # the strategy to Spark (sort-merge, with adaptive skew handling).
-    if len(df.inputFiles()) <= BROADCAST_FILES:
-        splits = F.broadcast(splits)
+    splits = stored(splits, "splits")
     number = F.col(row_id) - F.col("__first_id") + F.col("__before") + 1
     return (
         df.join(splits, [FILE_PATH, "__block"])
@@ -149,15 +143,18 @@ def read_csv_records(
     return number_records(df)
 
 
-def read_json_records(spark: SparkSession, path, schema=None) -> DataFrame:
-    """Every non-empty line of the JSON-lines files under ``path``, numbered.
+def read_json_records(spark: SparkSession, path, schema=None, *, numbered: bool = True) -> DataFrame:
+    """Every non-empty line of the JSON-lines files under ``path``.
 
     A line that does not parse gives a row with null fields and its raw text
-    in ``_corrupt_record``.
+    in ``_corrupt_record``. ``numbered`` as in ``read_csv_records``.
     """
     df = read_json(spark, path, schema, corrupt_column=CORRUPT_COLUMN, options=TREE)
     if schema is not None:
-        df = _keep_parse_whole(df, df.columns[0])
+        flat = (f.name for f in df.schema.fields if isinstance(f.dataType, AtomicType))
+        df = _keep_parse_whole(df, next(flat))
+    if not numbered:
+        return df.withColumn(FILE_PATH, F.col("_metadata.file_path"))
     return number_records(df)
 
 

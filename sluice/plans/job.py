@@ -42,7 +42,7 @@ def _flag(value) -> bool:
 
 def plan_job(spark: SparkSession | None, spec) -> tuple[dict, dict, str]:
     """Check a spec; return ``(source, target, save_mode)`` or raise SpecError."""
-    endpoints = specs.load_spec(spec)
+    endpoints = specs.load_spec(spec, spark)
     problems = specs.check_spec(endpoints)
     if problems:
         raise specs.SpecError(problems)
@@ -70,9 +70,10 @@ def read_source(spark: SparkSession, source: dict) -> DataFrame:
         options = dict(source.get("options") or {})
         schema = source.get("schema")
         if fmt == "csv":
-            infer = _flag(source.get("inferSchema", "false")) and schema is None
+            # Types are inferred unless declared or switched off.
+            infer = schema is None and _flag(source.get("inferSchema", "true"))
             return file_source.read_csv(
-                spark, source["filePath"], schema, lossless=not infer, options=options
+                spark, source["filePath"], schema, options={"inferSchema": str(infer).lower(), **options}
             )
         return file_source.read_files(spark, source["filePath"], fmt, schema, options)
     if ct in jdbc.DRIVERS:
@@ -122,15 +123,24 @@ def run_stream_job(spark: SparkSession, source: dict, target: dict, mode: str, s
     targets are exactly once; database targets append per batch (at least
     once). A file target that names a ``quarantine`` folder receives only
     the records that parse; the others go there raw, with their file and
-    record number, each batch replacing its own output on a retry.
+    record number, each batch replacing its own output on a retry; a table
+    then gets the good rows alone. Streams append, so a spec with another
+    ``mode``, or with ``singleFile``, is rejected.
     """
     from sluice.streaming import ingest
 
-    missing = [("missing_key", k) for k, e in (("schema", source), ("checkpoint", target)) if not e.get(k)]
-    if missing:
-        raise specs.SpecError(missing)
+    problems = [("missing_key", k) for k, e in (("schema", source), ("checkpoint", target)) if not e.get(k)]
+    if str(target.get("mode") or "append").strip().lower() != "append":
+        problems.append(("unsupported_key", "mode"))
+    if _flag(target.get("singleFile", "false")):
+        problems.append(("unsupported_key", "singleFile"))
     if specs.connection_type(source) != "filesystem":
-        raise specs.SpecError([("unknown_source_type", "streams read files")])
+        problems.append(("unknown_source_type", "streams read files"))
+    ct = specs.connection_type(target)
+    if ct != "filesystem" and ct not in jdbc.DRIVERS:
+        problems.append(("unknown_target_type", target.get("connectionType")))
+    if problems:
+        raise specs.SpecError(problems)
     quarantine = target.get("quarantine")
     stream = ingest.read_stream(
         spark,
@@ -142,33 +152,30 @@ def run_stream_job(spark: SparkSession, source: dict, target: dict, mode: str, s
         max_files_per_trigger=int(source.get("maxFilesPerTrigger", ingest.DEFAULT_FILES_PER_TRIGGER)),
     )
     all_steps = list(source.get("steps") or []) + list(target.get("steps") or []) + list(steps or [])
-    ct = specs.connection_type(target)
-    if quarantine and ct == "filesystem":
+    layout = {k: target.get(key) for k, key in (("partition_by", "partitionBy"), ("options", "options"))}
+    if quarantine:
         # Rejected records go raw to the quarantine; steps shape the good rows.
+        to_files = ct == "filesystem"
         run = ingest.stream_with_quarantine(
             stream,
-            target["filePath"],
+            target["filePath"] if to_files else ingest.append_to_jdbc(target),
             quarantine,
             target["checkpoint"],
             good=lambda rows: apply_steps(rows.drop(file_source.CORRUPT_COLUMN), all_steps),
-            target_type=str(target["fileType"]).lower().replace("jsonl", "json"),
+            keep_lineage=to_files,
+            **({"target_type": str(target["fileType"]), **layout} if to_files else {}),
         )
-        return JobResult(specs.connection_type(source), ct, "append", run.input_rows, specs.redact(target))
-    stream = apply_steps(stream, all_steps)
-    if ct == "filesystem":
+    elif ct == "filesystem":
         run = ingest.stream_files(
-            stream,
+            apply_steps(stream, all_steps),
             target["filePath"],
             target["checkpoint"],
-            target_type=str(target["fileType"]).lower().replace("jsonl", "json"),
-            partition_by=target.get("partitionBy"),
+            target_type=str(target["fileType"]),
+            **layout,
         )
-    elif ct in jdbc.DRIVERS:
-        run = ingest.stream_to_jdbc(stream, target, target["checkpoint"])
     else:
-        raise specs.SpecError([("unknown_target_type", target.get("connectionType"))])
-    written = run.rows_written if run.rows_written is not None else run.input_rows
-    return JobResult(specs.connection_type(source), ct, "append", written, specs.redact(target))
+        run = ingest.stream_to_jdbc(apply_steps(stream, all_steps), target, target["checkpoint"])
+    return JobResult(specs.connection_type(source), ct, "append", run.rows_written or 0, specs.redact(target))
 
 
 def run_job(spark: SparkSession, spec, steps=None) -> JobResult:
@@ -177,7 +184,7 @@ def run_job(spark: SparkSession, spec, steps=None) -> JobResult:
     A source with ``"stream": "true"`` runs as an incremental load (see
     ``run_stream_job``).
     """
-    endpoints = specs.load_spec(spec)
+    endpoints = specs.load_spec(spec, spark)
     source = next((e for e in endpoints if specs.role(e) == "source"), {})
     if is_stream(source):
         problems = specs.check_spec(endpoints)

@@ -74,18 +74,33 @@ class SpecError(ValueError):
         super().__init__(f"invalid job spec: {text}")
 
 
-def load_spec(spec) -> list[dict]:
-    """Accept a list of endpoint dicts, JSON text, or a path to a JSON file."""
+def _read_text(spark, path: str) -> str:
+    """The text of a spec file on any file system that Spark reads."""
+    if spark is None:
+        if not os.path.isfile(path):
+            raise FileNotFoundError(f"job spec not found: {path}")
+        with open(path, encoding="utf-8") as fh:
+            return fh.read()
+    jvm = spark.sparkContext._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    fs = file.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(file):
+        raise FileNotFoundError(f"job spec not found: {path}")
+    return spark.read.text(path, wholetext=True).first()["value"]
+
+
+def load_spec(spec, spark=None) -> list[dict]:
+    """Accept a list of endpoint dicts, JSON text, or a path to a JSON file.
+
+    With a session the path may be on any file system that Spark reads.
+    """
     if isinstance(spec, (list, tuple)):
         return [dict(e) for e in spec]
     if isinstance(spec, dict):
         return [dict(spec)]
     text = str(spec)
     if not text.lstrip().startswith(("[", "{")):
-        if not os.path.isfile(text):
-            raise FileNotFoundError(f"job spec not found: {text}")
-        with open(text, encoding="utf-8") as fh:
-            text = fh.read()
+        text = _read_text(spark, text)
     try:
         value = json.loads(text)
     except ValueError as exc:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sluice.functions.columns import encode_nested_as_json
+from sluice.functions.columns import col, encode_nested_as_json
 
 # Options that write CSV which reads back exactly with the lossless reader:
 # RFC-4180 quoting with doubled quotes, white space kept, nulls as empty
@@ -55,6 +55,18 @@ def known_format(spark, file_type: str) -> bool:
         return False
 
 
+def prepared(df: DataFrame, file_type: str, options: dict | None = None) -> tuple[DataFrame, str, dict]:
+    """What a batch or streaming writer needs: the frame, Spark's format name and the options."""
+    fmt = file_type.lower()
+    if fmt == "jsonl":
+        fmt = "json"
+    if fmt in FLAT_FORMATS:
+        df = encode_nested_as_json(df)
+    opts = dict({"csv": LOSSLESS_CSV_WRITE, "json": JSON_WRITE}.get(fmt, {}))
+    opts.update({k: str(v) for k, v in (options or {}).items()})
+    return df, fmt, opts
+
+
 def write_files(
     df: DataFrame,
     path: str,
@@ -68,8 +80,12 @@ def write_files(
     """Write ``df`` to ``path`` and return the number of rows written.
 
     The count comes from an observed metric collected during the write, so
-    the data is not scanned a second time.
+    the data is not scanned a second time. Rows of a partitioned target are
+    brought together by partition first, large ones over several tasks, so
+    that a folder does not get a file from every task.
     """
+    if partition_by and not single_file:
+        df = df.hint("rebalance", *(col(c) for c in partition_by))
     return int(write_observed(df, path, file_type, {}, mode=mode, options=options,
                               partition_by=partition_by, single_file=single_file)["rows"])
 
@@ -91,17 +107,7 @@ def write_observed(
     the result also holds ``rows``. The aggregates are evaluated by the write
     tasks themselves, so no second pass over the data is needed.
     """
-    fmt = file_type.lower()
-    if fmt == "jsonl":
-        fmt = "json"
-    if fmt in FLAT_FORMATS:
-        df = encode_nested_as_json(df)
-    opts = {}
-    if fmt == "csv":
-        opts.update(LOSSLESS_CSV_WRITE)
-    elif fmt == "json":
-        opts.update(JSON_WRITE)
-    opts.update({k: str(v) for k, v in (options or {}).items()})
+    df, fmt, opts = prepared(df, file_type, options)
     if single_file:
         df = df.repartition(1)
     observation = Observation("written")

@@ -17,7 +17,9 @@ column is null are still read. A
 
 from __future__ import annotations
 
+import math
 import re
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -114,9 +116,22 @@ def with_bounds(spark: SparkSession, endpoint: dict) -> dict:
     probe = {k: v for k, v in endpoint.items() if k not in ("partitionColumn", "numPartitions")}
     probe["query"] = bounds_query(endpoint)
     row = spark.read.format("jdbc").options(**jdbc_options(probe)).load().first()
-    lo = row["lo"] if row is not None and row["lo"] is not None else 0
-    hi = row["hi"] if row is not None and row["hi"] is not None else lo
-    return dict(endpoint, lowerBound=str(lo), upperBound=str(hi))
+    return dict(endpoint, **missing_bounds(endpoint, row["lo"], row["hi"]))
+
+
+def missing_bounds(endpoint: dict, lo, hi) -> dict:
+    """The bounds an endpoint lacks, from the least and greatest value.
+
+    Spark expects whole numbers for numeric columns, so these are rounded
+    outwards. A bound that the endpoint names stays.
+    """
+    lo = 0 if lo is None else lo
+    hi = lo if hi is None else hi
+    if isinstance(lo, (int, float, Decimal)):
+        lo, hi = math.floor(lo), math.ceil(hi)
+    return {
+        key: str(endpoint.get(key) or found) for key, found in (("lowerBound", lo), ("upperBound", hi))
+    }
 
 
 def read_jdbc(spark: SparkSession, endpoint: dict) -> DataFrame:

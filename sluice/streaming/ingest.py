@@ -25,12 +25,15 @@ from dataclasses import dataclass
 from typing import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sluice.functions.columns import encode_nested_as_json
 from sluice.landing.records import FILE_PATH, RECORD_NO, number_records
+from sluice.sinks.files import prepared, write_files
 from sluice.sources.files import CORRUPT_COLUMN, LOSSLESS_CSV_READ, _as_schema
+from sluice.sources.jdbc import write_jdbc
 
 BATCH_COLUMN = "batch_id"
 
@@ -102,14 +105,20 @@ def stream_files(
     *,
     target_type: str = "parquet",
     partition_by: list[str] | None = None,
+    options: dict | None = None,
     transform: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamRun:
-    """Append the stream to a file target, exactly once."""
-    df = transform(stream) if transform else stream
+    """Append the stream to a file target, exactly once.
+
+    Files look as the batch writer's: CSV has a header and reads back without
+    loss, and formats without nested columns hold them as JSON text.
+    """
+    df, fmt, opts = prepared(transform(stream) if transform else stream, target_type, options)
     df = df.observe(WRITTEN, F.count(F.lit(1)).alias("rows"))
     writer = (
-        df.writeStream.format(target_type)
+        df.writeStream.format(fmt)
         .outputMode("append")
+        .options(**opts)
         .option("checkpointLocation", checkpoint)
         .option("path", target)
     )
@@ -124,56 +133,78 @@ def _batch_path(root: str, batch_id: int) -> str:
 
 def stream_with_quarantine(
     stream: DataFrame,
-    target: str,
+    target: str | Callable[[DataFrame], None],
     quarantine: str,
     checkpoint: str,
     *,
     good: Callable[[DataFrame], DataFrame] | None = None,
     target_type: str = "parquet",
+    partition_by: list[str] | None = None,
+    options: dict | None = None,
     keep_lineage: bool = True,
 ) -> StreamRun:
     """Load parsed rows to ``target`` and rejected records, raw, to ``quarantine``.
 
     The stream must carry a corrupt-record column. ``good`` maps the parsed
-    rows to the target layout. With ``keep_lineage`` both outputs also hold
-    the source ``file_path`` and the ``record_no`` of each record. Outputs are
-    partitioned by ``batch_id``. Each micro-batch (bounded by the stream's
-    files per trigger) is parsed once and held, memory and disk, while its
-    two outputs are written.
+    rows to the target layout. ``target`` is a folder, where each batch has its
+    own ``batch_id`` folder and is exactly once, or a function that appends a
+    batch elsewhere, at least once. With ``keep_lineage`` both outputs also
+    hold the source ``file_path`` and the ``record_no`` of each record. Each
+    micro-batch (bounded by the stream's files per trigger) is parsed once and
+    held, memory and disk, while its two outputs are written. The result's
+    ``rows_written`` counts good rows.
     """
     source = stream.withColumn(FILE_PATH, F.col("_metadata.file_path")).withColumn(
         "__split", F.col("_metadata.file_block_start")
     )
+    written: dict[int, int] = {}
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        if keep_lineage:
-            numbered = number_records(batch, F.col(FILE_PATH), F.col("__split")).drop("__split")
-        else:
-            numbered = batch.drop("__split")
-        numbered = numbered.persist(StorageLevel.MEMORY_AND_DISK)
+        held = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            ok = numbered.where(F.col(CORRUPT_COLUMN).isNull())
+            if keep_lineage:
+                rows = number_records(held, F.col(FILE_PATH), F.col("__split")).drop("__split")
+            else:
+                rows = held.drop("__split", FILE_PATH)
+            ok = rows.where(F.col(CORRUPT_COLUMN).isNull())
             ok = good(ok) if good else ok.drop(CORRUPT_COLUMN)
-            if not keep_lineage:
-                ok = ok.drop(FILE_PATH, RECORD_NO)
-            bad_cols = [FILE_PATH, RECORD_NO] if keep_lineage else []
-            bad = numbered.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
-                *bad_cols, F.col(CORRUPT_COLUMN).alias("raw")
-            )
-            ok.write.mode("overwrite").format(target_type).save(_batch_path(target, batch_id))
-            bad.write.mode("overwrite").json(_batch_path(quarantine, batch_id))
+            lineage = [FILE_PATH, RECORD_NO] if keep_lineage else []
+            bad = rows.where(F.col(CORRUPT_COLUMN).isNotNull()).select(*lineage, F.col(CORRUPT_COLUMN).alias("raw"))
+            if callable(target):
+                count = Observation(WRITTEN)
+                target(ok.observe(count, F.count(F.lit(1)).alias("rows")))
+                written[batch_id] = int(count.get["rows"])
+            else:
+                written[batch_id] = write_files(
+                    ok,
+                    _batch_path(target, batch_id),
+                    target_type,
+                    mode="overwrite",
+                    options=options,
+                    partition_by=partition_by,
+                )
+            write_files(bad, _batch_path(quarantine, batch_id), "json", mode="overwrite")
         finally:
-            numbered.unpersist()
+            held.unpersist()
 
     writer = source.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
-    return run_available(writer)
+    run = run_available(writer)
+    return StreamRun(run.batches, run.input_rows, sum(written.values()))
+
+
+def append_to_jdbc(endpoint: dict) -> Callable[[DataFrame], None]:
+    """A function that appends a batch to a relational table, nested columns as JSON text."""
+    return lambda rows: write_jdbc(encode_nested_as_json(rows), endpoint, "append")
 
 
 def stream_to_jdbc(stream: DataFrame, endpoint: dict, checkpoint: str) -> StreamRun:
     """Append every batch to a relational table (at least once)."""
-    from sluice.sources.jdbc import write_jdbc
+    append, written = append_to_jdbc(endpoint), {}
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        write_jdbc(batch, endpoint, "append")
+        count = Observation(WRITTEN)
+        append(batch.observe(count, F.count(F.lit(1)).alias("rows")))
+        written[batch_id] = int(count.get["rows"])
 
-    return run_available(stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint))
+    run = run_available(stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint))
+    return StreamRun(run.batches, run.input_rows, sum(written.values()))
