@@ -2,31 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sluice.functions.storage import stored
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors see, named by ``spark.checkpoint.dir``."""
-    sc = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return folder.rstrip("/")
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and return it as read from there.
-
-    This cuts the lineage and fixes row order, partition numbers and anything
-    else that a second run of the plan could change. The files stay until the
-    caller clears the shared folder, since results are read from them lazily.
-    """
-    path = f"{shared_folder(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["col", "row_key", "stored", "text_of", "without"]
 
 
 def col(name: str) -> Column:
