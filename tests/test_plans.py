@@ -2,7 +2,11 @@
 
 import re
 
-from sluice.jobs import quality, trips
+from sluice.jobs import quality as quality_jobs
+from sluice.jobs import trips
+from sluice.jobs.catalog import table
+from sluice.operators import quality
+from sluice.plans import spec_table
 
 
 def _plan(df, capsys):
@@ -42,7 +46,7 @@ def test_profile_is_one_scan(spark, sf01, capsys):
 
 
 def test_value_rules_count_distinct_values_first(spark, sf01, capsys):
-    plan = _plan(quality.consistency_report(spark, sf01), capsys)
+    plan = _plan(quality_jobs.consistency_report(spark, sf01), capsys)
     assert "partial_count" in plan
     # every scan of a checked table reads a single column
     for schema in re.findall(r"ReadSchema: struct<([^>]*)>", plan):
@@ -63,3 +67,21 @@ def test_record_numbers_do_not_shuffle_records(spark, tmp, capsys):
     assert "BroadcastHashJoin" in plan
     probe_side = plan.split("BroadcastHashJoin", 1)[1].split("BroadcastExchange", 1)[0]
     assert "Exchange" not in probe_side  # the records are read and joined in place
+
+
+def test_rules_scan_their_table_at_most_twice(spark, sf01):
+    rules = quality.load_rules(table(spark, sf01, "quality_rules"), ("trips",))
+    assert {r.rule_kind for r in rules} >= {"reference", "range"}
+    rules = [*rules, quality.Rule(900, "trips", "total", "unique", None, 0.0, "error")]
+    trips, zones = table(spark, sf01, "trips"), table(spark, sf01, "zones")
+    plan = quality.quality_report({"trips": trips}, rules, {"zones": zones})._jdf.queryExecution().optimizedPlan().toString()
+    relations = [line for line in plan.splitlines() if "Relation [" in line]
+    assert sum("pickup_at#" in r for r in relations) <= 2
+    assert sum("zone_name#" in r for r in relations) == 1
+
+
+def test_job_specs_are_checked_in_one_scan_without_joins(spark, sf01):
+    specs = table(spark, sf01, "job_specs")
+    for check in (spec_table.run_job_specs, spec_table.spec_problems):
+        plan = check(specs)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 1 and "Join" not in plan
