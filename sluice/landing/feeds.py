@@ -96,8 +96,8 @@ def yearly_prices(prices: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_year(yearly: DataFrame) -> DataFrame:
-    """Per item: a least-squares trend of the yearly mean price, one year ahead.
+def forecast_next_year(yearly: DataFrame, year: int | None = None) -> DataFrame:
+    """Per item: a least-squares trend of the yearly mean price, for ``year`` or one year ahead.
 
     The fit weighs every year with observations equally; an item seen in a
     single year is forecast flat. The forecast is never below zero.
@@ -110,7 +110,7 @@ def forecast_next_year(yearly: DataFrame) -> DataFrame:
         F.regr_intercept("avg_price", "year").alias("intercept"),
         F.sum("observations").alias("observations"),
     )
-    nxt = F.col("last_year") + 1
+    nxt = F.col("last_year") + 1 if year is None else F.lit(year)
     trend = F.col("intercept") + F.col("slope") * nxt
     forecast = F.when(F.col("years_observed") >= 2, trend).otherwise(F.col("last_avg_price"))
     return per_item.select(
@@ -124,6 +124,28 @@ def forecast_next_year(yearly: DataFrame) -> DataFrame:
     )
 
 
+def backtest_forecast(yearly: DataFrame, year: int) -> DataFrame:
+    """The forecast for a year that is known, made from earlier years alone.
+
+    One row per item with prices both in that year and before. ``error`` is the
+    forecast's distance from the mean price by that price, ``naive_error`` that
+    of the last mean price before.
+    """
+    made = forecast_next_year(yearly.where(F.col("year") < year), year)
+    seen = yearly.where(F.col("year") == year).select("item_code", F.col("avg_price").alias("actual_price"))
+    # Prices are positive, a falling trend included.
+    forecast, last = F.greatest("forecast_avg_price", F.lit(0.01)), F.col("last_avg_price")
+    off = lambda price: F.abs(price - F.col("actual_price")) / F.col("actual_price")
+    return made.join(seen, "item_code").select(
+        "item_code",
+        last.alias("last_price"),
+        forecast.alias("forecast_price"),
+        "actual_price",
+        off(forecast).alias("error"),
+        off(last).alias("naive_error"),
+    )
+
+
 def _email(c):
     return F.lower(F.trim(c))
 
