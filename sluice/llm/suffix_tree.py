@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .bpe import portions
 from .common import col, stored, text_of
 
 DEPTH = 4
@@ -96,7 +97,7 @@ class Model:
     train_tokens: int
     distinct_tokens: int
     reader: Reader
-    frequent: dict[bytes, float]  # log10 probability at the root
+    frequent: np.ndarray  # log10 probability at the root by symbol, for the frequent words, which come first
     levels: list[Level]
 
 
@@ -156,14 +157,14 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         .filter(F.col("n") >= least)
     )
     total = size["n"] + UNSEEN * (size["v"] + 1)
-    symbols, root, frequent = {}, [1.0], {}
-    for is_class, table in ((False, common), (True, endings)):
+    symbols, root = {}, [1.0]
+    for table in (common, endings):
         found = table.toArrow()
         for w, n in zip(found["word"].to_pylist(), found["n"].to_pylist()):
             symbols[w] = len(root)
             root.append((n + UNSEEN) / total)
-            if not is_class:
-                frequent[w] = float(np.log10(root[-1]))
+        if table is common:
+            frequent = np.log10(root)
     reader, root = Reader(symbols), np.array(root)
     root[0] = max(1 - root[1:].sum(), 1e-12)
 
@@ -178,12 +179,14 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     schema = "context bigint, symbol bigint, n bigint"
     counted = docs.select(text_of(text).cast("binary")).mapInArrow(pairs, schema)
     levels: list[Level] = []
-    counted = stored(counted.groupBy("context", "symbol").agg(F.sum("n").alias("n")), "contexts")
-    for depth in range(1, DEPTH + 1):
+    at_depth = []
+    # Each length is summed up from the next longer one.
+    for depth in range(DEPTH, 0, -1):
         context = F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context")
-        at_depth = counted.groupBy(context, "symbol").agg(F.sum("n").alias("n"))
-        totals = counted.groupBy(context).agg(F.sum("n").alias("total")).filter(F.col("total") >= least)
-        found = at_depth.filter((F.col("n") >= least) & (F.col("symbol") > 0)).join(totals, "context").toArrow()
+        counted = stored(counted.groupBy(context, "symbol").agg(F.sum("n").alias("n")), "contexts")
+        totals = counted.groupBy("context").agg(F.sum("n").alias("total")).filter(F.col("total") >= least)
+        at_depth.append(counted.filter((F.col("n") >= least) & (F.col("symbol") > 0)).join(totals, "context").toArrow())
+    for depth, found in enumerate(reversed(at_depth), 1):
         levels.append(grow(depth, levels, {c: found[c].to_numpy() for c in found.column_names}, root))
     return Model(words, size["n"], size["v"], reader, frequent, levels)
 
@@ -203,23 +206,28 @@ def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_
     total = model.train_tokens + UNSEEN * (model.distinct_tokens + 1)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers, words, counts = [], [], []
+        for batch in portions(batches, "text"):
+            words, counts, contexts, symbols = [], [], [], []
             for t in batch.column("text"):
                 found = tokens(t.as_py())
-                at_root = [frequent.get(w) for w in found]
-                rare = Counter(w for w, p in zip(found, at_root) if p is None)
-                numbers.append((len(found), len(found) - rare.total(), sum(p for p in at_root if p is not None), gains(levels, *reader(found)).sum()))
+                context, symbol = reader(found)
+                contexts.append(context)
+                symbols.append(symbol)
+                others = np.flatnonzero((symbol == 0) | (symbol >= len(frequent))).tolist()
+                rare = Counter([found[i] for i in others])
                 words.append(list(rare))
                 counts.append(list(rare.values()))
-            n, known, root, gain = (np.array(x) for x in zip(*numbers)) if numbers else (np.empty(0),) * 4
+            n = np.array([len(s) for s in symbols])
+            start, symbol = np.cumsum(n) - n, np.concatenate(symbols)
+            known = (symbol > 0) & (symbol < len(frequent))
+            in_text = lambda x: np.add.reduceat(x, start)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    pa.array(n.astype(np.int64)),
-                    pa.array(known.astype(np.int64)),
-                    pa.array(root.astype(float)),
-                    pa.array(gain.astype(float)),
+                    pa.array(n),
+                    pa.array(in_text(known.astype(np.int64))),
+                    pa.array(in_text(np.where(known, frequent[symbol * known], 0.0))),
+                    pa.array(in_text(gains(levels, np.concatenate(contexts), symbol))),
                     pa.array(words, pa.list_(pa.binary())),
                     pa.array(counts, pa.list_(pa.int64())),
                 ],

@@ -53,11 +53,9 @@ def test_contexts_help_on_unseen_texts(spark, model):
 def test_distributions_sum_to_one(model):
     ids = np.array([0, *model.reader.symbols.values()])
     weights = np.zeros(len(ids))
-    total = model.train_tokens + 0.1 * (model.distinct_tokens + 1)
-    counts = {w: 10**p for w, p in model.frequent.items()}
-    for w, i in model.reader.symbols.items():
-        weights[i] = counts.get(w, 0)
-    assert total and set(counts) == set(model.reader.symbols)
+    # In this corpus all words are frequent.
+    assert len(model.frequent) == len(ids)
+    weights[1:] = 10 ** model.frequent[1:]
     weights[0] = 1 - weights.sum()
     for level in model.levels:
         for context in level.contexts[:20]:
