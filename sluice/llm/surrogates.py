@@ -18,8 +18,24 @@ from pyspark.sql import functions as F
 
 from .common import col, row_key, stored, text_of, without
 
-MALE, FEMALE = "Mr|Sir|Herr|Monsieur|Señor|г-н|господин", "Mrs|Ms|Miss|Madam|Frau|Madame|Señora|г-жа|госпожа"
-NAMED = rf"(?:{MALE}|{FEMALE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
+MALE = "Mr|Mister|Sir|Lord|Herrn?|Monsieur|Señor|Sr|[Гг]-н|[Гг]осподин"
+FEMALE = "Mrs|Ms|Miss|Madam|Lady|Dame|Frau|Fräulein|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|Dra|[Гг]-жа|[Гг]оспожа"
+EITHER = (
+    r"Mx|Dr|Dr\. (?:med|phil|jur|rer\. ?nat)|Doctor|Doktor|Docteur|Prof|Professor|Professorin|Professeur|Rev|Reverend"
+    "|Capt|Captain|Lt|Lieutenant|Sgt|Sergeant|Col|Colonel|Senator|[Дд]-р|[Дд]октор|[Пп]роф|[Пп]рофессор"
+)
+#: One or more forms of address, as in "Frau Prof. Dr.".
+TITLES = rf"(?:(?:{MALE}|{FEMALE}|{EITHER})\.? )+"
+#: A part of a name; hyphens and apostrophes belong to it before a capital.
+NAME_WORD = r"\p{Lu}(?:\p{L}|[-'’](?=\p{Lu}))+"
+NAMED = rf"{TITLES}{NAME_WORD}(?: {NAME_WORD})?"
+#: Words that start many sentences. Behind a title they may be names, alone they are not taken for one.
+ORDINARY = """A An And As At But By Can Do For From He Her Here His How I If In Is It Its May My No Not Now Of On Or Our She So That The Their Then There
+    These They This Those To We What When Where Which Who Why Will With You Your Aber Als Am An Auch Auf Aus Bei Da Das Dem Den Der Des Die Dies Diese Dieser
+    Doch Du Ein Eine Er Es Für Hier Ich Ihr Ihre Im Ist Ja Mit Nach Nicht Nun Nur Sein Seine Sie Sind Und Von Vor War Was Wenn Wer Wie Wir Zu Zum Zur Ce Ces
+    Cette Dans De Des Du Elle En Et Il Ils Je La Le Les Leur Mais Nous On Ou Où Par Pour Qui Sa Se Ses Si Son Sur Un Une Vous Al Con Del El Ella En Esta Este
+    Los Las Lo No Para Pero Por Que Su Una Uno Y В Во Вы Да Для До Его Ее Её Если За И Из Или Их К Как Когда Мы На Не Но Но О Об Он Она Они От По При С Так Там
+    То Ты У Что Это Этот Я""".split()
 LABELLED = r"(?i:password|passwd|secret|token|api_?key)\s{0,3}[=:]\s{0,3}[\"']?"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 #: What is replaced. Every part starts at a fixed place, so long runs of one character cost no more than others.
@@ -63,11 +79,19 @@ def _kind(found: Column) -> Column:
     )
 
 
+def _name_parts(found: Column) -> tuple[Column, Column, Column]:
+    """The forms of address before a name, its words, and the kind of given name that they tell, or null."""
+    titles = F.regexp_extract(found, f"^{TITLES}", 0)
+    words = F.split(found.substr(F.length(titles) + 1, F.length(found)), " ")
+    gendered = lambda forms: titles.rlike(rf"(?:^| )(?:{forms})\.? ")
+    return titles, words, F.when(gendered(FEMALE), "given name, female").when(gendered(MALE), "given name, male")
+
+
 def _entities(found: Column) -> Column:
     """What a match mentions: an array of (kind, canonical form), for a name one for each word."""
     kind = _kind(found)
-    words = F.slice(F.split(found, " "), 2, 2)
-    given = F.when(found.rlike(rf"^(?:{FEMALE})\b"), "given name, female").otherwise("given name, male")
+    _, words, given = _name_parts(found)
+    given = F.coalesce(given, F.lit("given name"))
     names = F.transform(
         words, lambda w, i: F.struct(F.when(i < F.size(words) - 1, given).otherwise(F.lit("surname")).alias("kind"), w.alias("canon"))
     )
@@ -130,6 +154,7 @@ def _draw(key: str) -> Column:
     ending = (
         F.when(kind.endswith(" female"), F.when(cyrillic, "на").otherwise("na"))
         .when(kind.endswith(" male"), F.when(cyrillic, "н").otherwise("n"))
+        .when(kind == "given name", F.when(cyrillic, "ль").otherwise("l"))
         .otherwise(F.when(cyrillic, "ко").otherwise("ster"))
     )
     return (
@@ -160,11 +185,27 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
             return chosen.select("kind", "canon", "surrogate")
 
 
+def _with_bare_names(surrogates: Column) -> Column:
+    """What is replaced in a document with these entities: also its names where they stand without a title."""
+    names = F.filter(F.map_keys(surrogates), lambda k: k.startswith("given name") | k.startswith("surname"))
+    words = F.array_except(F.transform(names, lambda k: F.substring_index(k, ":", -1)), F.array(*map(F.lit, dict.fromkeys(ORDINARY))))
+    # In this order no word comes before a longer one that it starts.
+    one = F.concat(F.lit("(?:"), F.array_join(F.reverse(F.array_sort(words)), "|"), F.lit(r")(?=s?(?![\p{L}\w]))"))
+    bare = F.concat(F.lit(PRIVATE + r"|(?<![\p{L}\w])"), one, F.lit("(?: "), one, F.lit(")*"))
+    return F.when(F.size(words) > 0, bare).otherwise(PRIVATE)
+
+
 def _rewritten(found: Column, surrogates: Column) -> Column:
     """A match in its own notation, with the stand-ins of what it mentions."""
     kind, entities = _kind(found), _entities(found)
-    named = lambda e: F.element_at(surrogates, F.concat_ws(":", e["kind"], e["canon"]))
-    only = named(F.element_at(entities, 1))
+    titles, words, given = _name_parts(found)
+    named = lambda kind, canon: F.element_at(surrogates, F.concat_ws(":", kind, canon))
+    # A name without a title, or with one for all, is known by what other mentions in the document tell.
+    kinds = [F.lit(k) for k in ("given name, female", "given name, male", "given name", "surname")]
+    name = F.transform(
+        words, lambda w, i: F.coalesce(named(F.when(i < F.size(words) - 1, given).otherwise("surname"), w), *(named(k, w) for k in kinds))
+    )
+    only = named(F.element_at(entities, 1)["kind"], F.element_at(entities, 1)["canon"])
     placed = F.aggregate(
         F.split(found, ""),
         F.struct(F.lit("").alias("done"), only.alias("rest")),
@@ -175,7 +216,7 @@ def _rewritten(found: Column, surrogates: Column) -> Column:
         lambda s: s["done"],
     )
     return (
-        F.when(kind == "name", F.concat_ws(" ", F.substring_index(found, " ", 1), F.transform(entities, named)))
+        F.when(kind == "name", F.concat(titles, F.array_join(name, " ")))
         .when(kind == "secret", F.concat(F.regexp_extract(found, f"^(?:{LABELLED})?", 0), only))
         .when(kind.isin("card", "phone"), placed)
         .otherwise(only)
@@ -186,8 +227,9 @@ def replace_private(docs: DataFrame, key: str, text: str = "text", doc_id: str =
     """``docs`` with surrogates in the text and their number in ``n_replaced``.
 
     E-mail and IP addresses, card, phone and social-security numbers, labelled
-    secrets, access keys and names behind a form of address are replaced; all
-    else in the text stays as it is. ``key`` decides the stand-ins. Null and
+    secrets, access keys and names behind a form of address are replaced, and
+    the same names where they stand alone in that document; all else in the text
+    stays as it is. ``key`` decides the stand-ins. Null and
     empty texts stay so. Repeated rows get equal results; an existing column
     ``n_replaced`` is replaced; an empty table gives no rows.
     """
@@ -204,15 +246,16 @@ def replace_private(docs: DataFrame, key: str, text: str = "text", doc_id: str =
         mentions.join(assign_surrogates(mentions, key), ["kind", "canon"])
         .groupBy("k1", "k2")
         .agg(F.map_from_entries(F.collect_list(F.struct(F.concat_ws(":", "kind", "canon"), "surrogate"))).alias("surrogates"))
+        .withColumn("private", _with_bare_names(F.col("surrogates")))
     )
     row = F.struct(*(col(c) for c in docs.columns)).alias("row")
     joined = docs.select(row, *keys).join(by_row, ["k1", "k2"], "left")
     old = F.col("row")[text]
-    matches = F.regexp_extract_all(old, F.lit(PRIVATE), F.lit(0))
+    matches = F.regexp_extract_all(old, F.col("private"), F.lit(0))
     new = F.array_join(
         F.flatten(
             F.transform(
-                F.arrays_zip(F.split(old, PRIVATE, -1), F.transform(matches, lambda m: _rewritten(m, F.col("surrogates")))),
+                F.arrays_zip(F.split(old, F.col("private"), -1), F.transform(matches, lambda m: _rewritten(m, F.col("surrogates")))),
                 lambda z: F.array(z["0"], z["1"]),
             )
         ),
