@@ -34,6 +34,11 @@ AROUND = frozenset(
     footer gdpr hidden login masthead menu modal nav navbar navigation newsletter notice notices overlay pager pagination popup promo promotion
     recommended related replies respond search share sharing sidebar signup skip social sponsor sponsored subscribe teaser teasers toolbar widget""".split()
 )
+#: Behind these words a class tells what an element has or lacks, not what it is.
+HAVING = frozenset("has have having no with without".split())
+#: An element named like surroundings is part of the text if it holds more than this share of the page's text outside
+#: links. The first share is for names that only contain such a word, the second for names that are one.
+MOST, NEARLY_ALL = 0.5, 0.9
 #: Words in a class or id that mark the text itself.
 TEXTUAL = frozenset("article articlebody body content entry main post story text".split())
 #: An open element of the second kind is closed when one of the first starts.
@@ -42,19 +47,28 @@ NAME = re.compile(r"[a-z]+").findall
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
+def limit_of(names: str) -> float:
+    """The share of the page's text up to which an element with these classes and id surrounds the article; 0 if they do not say so."""
+    limit = 0.0
+    for name in names.split():
+        words = NAME(CAMEL.sub(" ", name).lower())
+        own = words[: next((i for i, w in enumerate(words) if w in HAVING), len(words))]
+        if not AROUND.isdisjoint(own):
+            limit = max(limit, NEARLY_ALL if len(words) == 1 else MOST)
+    return limit
+
+
 class Page(HTMLParser):
     """Elements in page order, each with its parent, and the text blocks inside them."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.labels, self.around, self.textual = ["#page"], [-1], [""], [False], [False]
+        self.tags, self.parents, self.labels, self.around, self.textual = ["#page"], [-1], [""], [0.0], [False]
         self.open = [0]
         self.blocks: list[tuple[int, str]] = []
         self.words: list[str] = []
         self.at = 0
         # Markup that is cut off at the end of the page is no text.
-        if html.rfind("<!--") > html.rfind("-->"):
-            html = html[: html.rfind("<!--")]
         cut = html.rfind("<")
         if cut > html.rfind(">") and re.match(r"[a-zA-Z/!?]", html[cut + 1 : cut + 2]):
             html = html[:cut]
@@ -63,6 +77,11 @@ class Page(HTMLParser):
         self._end_block()
         self._settle()
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """The end of a comment; an open one lasts to the end of the page."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
     def _end_block(self) -> None:
         if self.words:
             text = " ".join("".join(self.words).split())
@@ -101,9 +120,8 @@ class Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.labels.append(".".join([tag, *dict.fromkeys("".join(NAME(c)) for c in classes.lower().split())]))
-        self.around.append(
-            bool(names & AROUND) or "hidden" in about or about.get("aria-hidden") == "true" or "display:none" in style
-        )
+        hidden = "hidden" in about or about.get("aria-hidden") == "true" or "display:none" in style
+        self.around.append(1.0 if hidden else limit_of(f"{classes} {own_id}") if names & AROUND else 0.0)
         self.textual.append(bool(names & TEXTUAL) or about.get("role") == "main")
         self.open.append(len(self.tags) - 1)
 
@@ -135,8 +153,15 @@ class Page(HTMLParser):
             up, tag = self.parents[i], self.tags[i]
             in_article[i] = in_article[up] or tag == "article"
             left_out = tag in DROPPED or (tag == "header" and not in_article[up])
-            named = self.around[i] and not wraps[i] and tag not in ("html", "body")
-            self.out[i] = self.out[up] or left_out or named
+            hidden = self.around[i] == 1 and not wraps[i] and tag not in ("html", "body")
+            self.out[i] = self.out[up] or left_out or hidden
+        named = [i for i in range(1, n) if self.around[i] and not (self.out[i] or wraps[i]) and self.tags[i] not in ("html", "body")]
+        if named:
+            plain = self._plain_text()
+            for i in named:
+                self.out[i] = plain[i] <= self.around[i] * plain[0]
+            for i in range(named[0], n):
+                self.out[i] = self.out[i] or self.out[self.parents[i]]
         self.held, links = [0] * n, [0] * n
         for at, text in self.blocks:
             if not self.out[at]:
@@ -149,6 +174,18 @@ class Page(HTMLParser):
             for h, k, t, s in zip(self.held, links, self.tags, self.textual)
         ]
 
+    def _plain_text(self) -> list[int]:
+        """For each element the characters in it that are neither in links nor left out."""
+        plain, linked = [0] * len(self.tags), [False] * len(self.tags)
+        for i in range(1, len(self.tags)):
+            linked[i] = self.tags[i] == "a" or linked[self.parents[i]]
+        for at, text in self.blocks:
+            if not (self.out[at] or linked[at]):
+                plain[at] += len(text)
+        for i in range(len(plain) - 1, 0, -1):
+            plain[self.parents[i]] += plain[i]
+        return plain
+
     def path(self, at: int) -> str:
         labels = []
         while at > 0:

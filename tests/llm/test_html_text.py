@@ -24,6 +24,18 @@ def test_broken_pages(html):
     assert main_text(html) in ("", "&")
 
 
+@pytest.mark.parametrize("name", ["page has-sidebar", "no-comments", "layout-with-sidebar", "hasSidebar", "text-widget", "widget"])
+def test_text_in_an_element_named_like_its_surroundings(name):
+    text = "A text that is the whole point of this page."
+    small = '<div class="sidebar">Else</div>'
+    assert main_text(f'<body><div class="{name}"><p>{text}</p>{small}</div>{small}</body>') == text
+
+
+def test_open_comments():
+    assert main_text("<script>var s='<!--';</script><article>Text</article>") == "Text"
+    assert main_text("<article>Text</article><!-- open <p>no text</p> at all") == "Text"
+
+
 def test_plain_and_long_pages():
     assert main_text("<p>just text</p><p>more</p>") == "just text\n\nmore"
     long = "<div>" * 3_000 + "deep" + "<p>x</p>" * 20_000
