@@ -6,9 +6,12 @@ of two. The order of paragraphs does not matter, and a paragraph is put in or
 taken out by adding or subtracting its vector, without reading the rest.
 
 A vector has two parts. The first ``EXACT`` places are filled by every
-paragraph and tell different documents apart. In the other ``SHARED`` places a
-paragraph fills only the one that its hash names, so documents that have
-paragraphs in common agree in the places that those fill.
+paragraph and tell different documents apart. The other ``SHARED`` places sum up
+the paragraph's pairs of neighbouring words. Each pair fills only the place that
+its hash names, so documents that have passages in common agree in the places
+that only those fill. The places form levels, each of which takes half as many
+pairs as the one before: short texts are compared by the first levels, and long
+ones, which fill those completely, by later ones.
 """
 
 from __future__ import annotations
@@ -21,7 +24,12 @@ from pyspark.sql import functions as F
 from .common import col, stored, text_of
 
 EXACT, EXACT_BITS = 8, 32
-SHARED, SHARED_BITS = 64, 16
+LEVELS, LEVEL_PLACES = 16, 16
+SHARED, SHARED_BITS = LEVELS * LEVEL_PLACES, 16
+#: A level with more filled places than this says little, since most of them mix several pairs.
+CROWDED = LEVEL_PLACES * 3 // 4
+#: A word, at most 16 characters of it, or one character of a script without spaces.
+WORD = r"[^\s\x{2E80}-\x{10FFFF}]{1,16}|\S"
 
 #: Neighbouring documents that a task brings together at a time, about.
 NEIGHBOURS = 2_000
@@ -37,6 +45,32 @@ def _modulo(sums: Column) -> Column:
     return F.transform(sums, lambda x, i: F.pmod(x, F.when(i < EXACT, 1 << EXACT_BITS).otherwise(1 << SHARED_BITS)))
 
 
+def _pairs(line: Column) -> Column:
+    """For each word of a line, with the one behind it, its place and above 0 its value there, in one number."""
+
+    def placed(h: Column) -> Column:
+        # Half of all hashes end in 1, a quarter in 10, and so on.
+        level = F.least(F.bit_count((h - 1).bitwiseAND(F.bitwise_not(h))), F.lit(LEVELS - 1)).cast("bigint")
+        place = level * LEVEL_PLACES + F.shiftrightunsigned(h, 20).bitwiseAND(LEVEL_PLACES - 1)
+        return F.shiftleft(place, SHARED_BITS) + 1 + F.pmod(F.shiftrightunsigned(h, 24), F.lit((1 << SHARED_BITS) - 1))
+
+    return _once(
+        F.regexp_extract_all(line, F.lit(WORD), F.lit(0)),
+        lambda words: F.transform(F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))), placed),
+    )
+
+
+def _by_place(pairs: Column, places: int) -> Column:
+    """The sum of values for each place. Pairs are dealt out in steps of four, so that each is looked at a few times only."""
+    if places == 1:
+        value = lambda v: v.bitwiseAND((1 << SHARED_BITS) - 1)
+        return F.array(F.aggregate(pairs, F.lit(0).cast("bigint"), lambda s, v: s + value(v)))
+    below = places // 4
+    shift = SHARED_BITS + below.bit_length() - 1
+    part = lambda i: F.filter(pairs, lambda v: F.shiftright(v, shift).bitwiseAND(3) == i)
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(3)), lambda i: _once(part(i), lambda some: _by_place(some, below))))
+
+
 def fingerprint(text: Column) -> Column:
     """The sums of a text's lines, ``array<bigint>``. Null and empty texts have none: all places are 0."""
     lines = F.when(F.coalesce(text, F.lit("")) == "", F.array().cast("array<string>")).otherwise(F.split(text, "\n", -1))
@@ -46,17 +80,7 @@ def fingerprint(text: Column) -> Column:
             F.sequence(F.lit(1), F.lit(EXACT)),
             lambda i: F.aggregate(lines, F.lit(0).cast("bigint"), lambda s, p: s + F.xxhash64(i, p).bitwiseAND((1 << EXACT_BITS) - 1)),
         )
-        shared = _once(
-            F.transform(lines, lambda p: F.xxhash64(p)),
-            lambda hashes: F.transform(
-                F.sequence(F.lit(0), F.lit(SHARED - 1)),
-                lambda i: F.aggregate(
-                    F.filter(hashes, lambda h: F.pmod(h, F.lit(SHARED)) == i),
-                    F.lit(0).cast("bigint"),
-                    lambda s, h: s + 1 + F.pmod(F.shiftrightunsigned(h, 8), F.lit((1 << SHARED_BITS) - 1)),
-                ),
-            ),
-        )
+        shared = _once(F.flatten(F.transform(lines, _pairs)), lambda pairs: _by_place(pairs, SHARED))
         return _modulo(F.concat(exact, shared))
 
     return _once(lines, sums)
@@ -79,15 +103,25 @@ def as_hex(document: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """From 0 to 1: the part of the shared places, among those that either document fills, in which both agree.
+    """From 0 to 1: about the share of word pairs, among those of either document, that both have.
 
-    For documents of up to about ``SHARED`` lines this is close to the share of
-    lines that they have in common. Equal fingerprints give 1.
+    If pairs fall on places at random, the part of places that stay empty tells
+    how many pairs there are, and the part that agrees tells how many differ.
+    Levels that the documents crowd are left out, except for the last, so this
+    holds for any length. Equal fingerprints give 1.
     """
-    pairs = F.slice(F.zip_with(a, b, lambda x, y: F.struct(x.alias("a"), y.alias("b"))), EXACT + 1, SHARED)
-    filled = F.filter(pairs, lambda p: (p["a"] != 0) | (p["b"] != 0))
-    same = F.size(F.filter(filled, lambda p: p["a"] == p["b"]))
-    return F.when(a == b, 1.0).otherwise(F.coalesce(F.try_divide(same, F.size(filled)), F.lit(0.0)))
+    both = F.slice(F.zip_with(a, b, lambda x, y: F.when(x != y, 2).when(x != 0, 1).otherwise(0)), EXACT + 1, SHARED)
+
+    def pairs(places: Column, i: Column) -> Column:
+        count = lambda most: F.size(F.filter(places, lambda p: p <= most))
+        empty, agree = F.greatest(count(0), F.lit(0.5)), F.greatest(count(1), F.lit(0.5))
+        used = (count(0) >= LEVEL_PLACES - CROWDED) | (i == LEVELS - 1)
+        return F.struct(F.when(used, F.ln(agree / empty)).otherwise(0.0).alias("same"), F.when(used, F.ln(LEVEL_PLACES / empty)).otherwise(0.0).alias("all"))
+
+    total = lambda levels, name: F.aggregate(levels, F.lit(0.0), lambda s, x: s + x[name])
+    cut = lambda places: F.transform(F.sequence(F.lit(0), F.lit(LEVELS - 1)), lambda i: pairs(F.slice(places, i * LEVEL_PLACES + 1, LEVEL_PLACES), i))
+    share = _once(_once(both, cut), lambda levels: F.try_divide(total(levels, "same"), total(levels, "all")))
+    return F.when(a == b, 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
 
 
 def with_next(docs: DataFrame, doc_id: str, columns: list[str]) -> DataFrame:

@@ -26,7 +26,7 @@ def test_lines_are_inserted_and_deleted(spark):
         (mh.inserted(f["most"], f["few"]) == f["whole"]).alias("put"), (mh.deleted(f["whole"], f["few"]) == f["most"]).alias("taken"),
         mh.as_hex(f["whole"]).alias("hex"),
     ).first()
-    assert r.put and r.taken and len(r.hex) == 8 * 8 + 64 * 4
+    assert r.put and r.taken and len(r.hex) == 8 * 8 + 256 * 4
 
 
 @pytest.mark.parametrize("neighbours", [2000, 3])
@@ -48,6 +48,20 @@ def test_edits_match_plain_python(spark, monkeypatch, neighbours):
     assert sum(r.near_edited for r in long) > 0.25 * len(long) and all(r.near_next == 0 for r in long)
 
 
+def test_half_a_text_is_recognized_at_any_length(spark):
+    # Made-up words, in one line or in many, and a script without spaces.
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choices("abcdefghij", k=6))
+    shapes = [(1, 12), (1, 200), (1, 5_000), (3, 10), (400, 8), (3_000, 6)]
+    texts = ["\n".join(" ".join(word() for _ in range(n)) for _ in range(lines)) for lines, n in shapes for _ in range(4)]
+    texts += ["".join(chr(rng.randrange(0x4E00, 0x9F00)) for _ in range(n)) for n in (40, 3_000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = mh.compare_with_edits(df).collect()
+    # A third of all word pairs of both texts are in both.
+    assert all(0.05 < r.near_edited < 0.7 for r in got), [(r.doc_id, r.near_edited) for r in got]
+    assert 0.2 < sum(r.near_edited for r in got) / len(got) < 0.45 and all(r.near_next < 0.05 for r in got)
+
+
 def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "a"), (None, "b"), (1, "c"), (1, "c")], "doc_id bigint, text string")
     assert sorted(r.edited for r in mh.compare_with_edits(df).collect()) == ["a", "b", "c", "c"]
