@@ -124,14 +124,14 @@ class FragmentEncoder:
         return [b"".join(map(get, fragments)) for fragments in cut]
 
 
-def portions(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Batches cut into runs of rows with about ``PORTION_BYTES`` of text, so that little is held at a time."""
+def portions(batches: Iterator[pa.RecordBatch], text: str, size: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """Batches cut into runs of rows with about ``size`` bytes of text, so that little is held at a time."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy())
         start = 0
         while start < len(ends):
             before = ends[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(ends, before + PORTION_BYTES, "right")))
+            end = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, end - start)
             start = end
 

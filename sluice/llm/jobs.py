@@ -9,7 +9,20 @@ from pyspark.sql import functions as F
 
 from sluice.jobs.catalog import table
 
-from . import bpe, exact_dedup, html_text, multiset_hash, packing, sharding, simhash, suffix_tree, surrogates, toxicity
+from . import (
+    alignment,
+    bpe,
+    exact_dedup,
+    html_text,
+    multiset_hash,
+    packing,
+    repeats,
+    sharding,
+    simhash,
+    suffix_tree,
+    surrogates,
+    toxicity,
+)
 from .common import text_of
 
 
@@ -120,3 +133,17 @@ def paragraph_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without passages of 50 words or more that an earlier document has, as checksums."""
+    kept = repeats.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"), length=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in each document, weighed by how common each match is."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return alignment.align_tokenizers(docs, tokenizer("byte_bpe_50k.json"), pieces)[0]
