@@ -17,6 +17,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,9 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stands for a space in piece vocabularies.
 MARK = "\u2581"
 #: Bytes of text aligned at a time.
-PORTION_BYTES = 4_000_000
+PORTION_BYTES = 2_000_000
+#: What a worker remembers of words that it has aligned.
+REMEMBERED_BYTES = 60_000_000
 #: Pairs of ids whose counts are sent to all tasks; rarer ones are joined.
 FREQUENT_PAIRS = 500_000
 
@@ -70,8 +73,7 @@ class TokenizerPair:
         for ids, known in ((a, self.a_bytes), (b, self.b_bytes)):
             joined = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, known.take(ids.values)), b"")
             same = pc.and_(same, pc.equal(joined, pa.array(spaced).cast(pa.binary())))
-        keep = same.to_numpy(zero_copy_only=False)
-        return tuple(_lists([x if k else [] for x, k in zip(ids.to_pylist(), keep)]) for ids in (a, b)) if not keep.all() else (a, b)
+        return tuple(_emptied(ids, same) for ids in (a, b))
 
 
 @lru_cache(maxsize=2)
@@ -81,8 +83,14 @@ def tokenizer_pair(byte_level_json: str, piece_model: bytes) -> TokenizerPair:
 
 
 def _lists(ids: list[list[int]]) -> pa.ListArray:
-    ends = np.cumsum([0] + [len(x) for x in ids], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array([i for x in ids for i in x], pa.int64()))
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.fromiter(chain.from_iterable(ids), np.int64, ends[-1])))
+
+
+def _emptied(lists: pa.ListArray, keep: pa.Array) -> pa.ListArray:
+    """``lists`` with those empty that are not kept."""
+    parent = pc.list_parent_indices(lists)
+    return _grouped(lists.values.filter(keep.take(parent)), parent.filter(keep.take(parent)).to_numpy(), len(lists))
 
 
 def _grouped(values: pa.Array, group: np.ndarray, groups: int) -> pa.ListArray:
@@ -143,28 +151,50 @@ def align_words(a: pa.ListArray, b: pa.ListArray, pair: TokenizerPair) -> dict[s
     )
     n, word = len(a), links["word"].to_numpy()
     return {
-        "n_a": pc.list_value_length(a).to_numpy(),
-        "n_b": pc.list_value_length(b).to_numpy(),
-        "n_groups": np.bincount(word_of_group, minlength=n),
+        "n_a": pc.list_value_length(a),
+        "n_b": pc.list_value_length(b),
+        "n_groups": pa.array(np.bincount(word_of_group, minlength=n)),
         "pairs": _grouped(links["pair"].combine_chunks(), word, n),
         "times": _grouped(links["times_sum"].combine_chunks(), word, n),
         "groups": pc.binary_join(_grouped(pc.binary_join_element_wise(*spelt, "|"), word_of_group, n), ";"),
     }
 
 
-def align_texts(texts: pa.Array, pair: TokenizerPair) -> dict[str, pa.Array]:
+class AlignedWords:
+    """Aligns words and remembers them, since most recur."""
+
+    def __init__(self, pair: TokenizerPair):
+        self.pair = pair
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.found = pa.array([], pa.string()), None
+
+    def look_up(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct ``words`` stands in ``found``."""
+        if self.found and sum(x.nbytes for x in self.found.values()) > REMEMBERED_BYTES:
+            self.forget()
+        new = words.filter(pc.is_null(pc.index_in(words, self.words)))
+        if len(new):
+            found = align_words(*self.pair.encode(new.to_pylist()), self.pair)
+            self.found = {k: pa.concat_arrays([self.found[k], x]) for k, x in found.items()} if self.found else found
+            self.words = pa.concat_arrays([self.words, new])
+        return pc.index_in(words, self.words).to_numpy()
+
+
+def align_texts(texts: pa.Array, aligned: AlignedWords) -> dict[str, pa.Array]:
     """For each text what ``align_words`` gives for a word, with the groups hashed."""
     pieces, text = cut_at_spaces(texts)
     known = pieces.dictionary_encode()
-    words = align_words(*pair.encode(known.dictionary.to_pylist()), pair)
-    word, n = known.indices.to_numpy(), len(texts)
+    word, n = aligned.look_up(known.dictionary)[known.indices.to_numpy()], len(texts)
+    words = aligned.found
     whole = pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
-    whole[text[words["n_a"][word] == 0]] = False
+    whole[text[words["n_a"].to_numpy()[word] == 0]] = False
     word, text = word[whole[text]], text[whole[text]]
     ends = np.append(0, np.cumsum(np.bincount(text, minlength=n)))
     sums = {}
     for name in ("n_a", "n_b", "n_groups"):
-        so_far = np.append(0, np.cumsum(words[name][word], dtype=np.int64))
+        so_far = np.append(0, np.cumsum(words[name].to_numpy()[word], dtype=np.int64))
         sums[name] = pa.array(so_far[ends[1:]] - so_far[ends[:-1]])
     spelt = pc.binary_join(_grouped(words["groups"].take(pa.array(word)), text, n), ";")
     uses = pa.table({"text": text, "word": word}).group_by(["text", "word"]).aggregate([([], "count_all")])
@@ -219,9 +249,9 @@ def align_tokenizers(
     rows = docs.select(F.struct(*(col(c) for c in names), F.lit(0)).alias("row"), text_of(text).alias("text"))
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = tokenizer_pair(byte_level_json, piece_model)
+        aligned = AlignedWords(tokenizer_pair(byte_level_json, piece_model))
         for part in portions(batches, "text", PORTION_BYTES):
-            found = align_texts(part.column("text"), pair)
+            found = align_texts(part.column("text"), aligned)
             yield pa.RecordBatch.from_arrays([part.column("row"), *found.values()], ["row", *found])
 
     kind = f"row {rows.schema['row'].dataType.simpleString()}, n_a bigint, n_b bigint, n_groups bigint"
