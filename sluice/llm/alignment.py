@@ -35,9 +35,11 @@ WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stands for a space in piece vocabularies.
 MARK = "\u2581"
 #: Bytes of text aligned at a time.
-PORTION_BYTES = 2_000_000
+PORTION_BYTES = 1_000_000
 #: What a worker remembers of words that it has aligned.
-REMEMBERED_BYTES = 60_000_000
+REMEMBERED_BYTES = 30_000_000
+#: Words encoded at a time; a tokenizer's own result is many times as large as the ids.
+ENCODED_WORDS = 5_000
 #: Pairs of ids whose counts are sent to all tasks; rarer ones are joined.
 FREQUENT_PAIRS = 500_000
 
@@ -67,7 +69,8 @@ class TokenizerPair:
     def encode(self, words: list[str]) -> tuple[pa.ListArray, pa.ListArray]:
         """The ids of a space and each word. Words that do not keep their bytes in both get none."""
         spaced = [" " + w for w in words]
-        a = _lists([e.ids for e in self.a.encode_batch_fast(spaced, add_special_tokens=False)])
+        slices = (spaced[i : i + ENCODED_WORDS] for i in range(0, len(spaced), ENCODED_WORDS))
+        a = _lists([e.ids for some in slices for e in self.a.encode_batch_fast(some, add_special_tokens=False)])
         b = _lists([ids if w else self.space for w, ids in zip(words, self.b.encode(words, num_threads=1))])
         same = pa.array([True] * len(words))
         for ids, known in ((a, self.a_bytes), (b, self.b_bytes)):
@@ -253,6 +256,7 @@ def align_tokenizers(
         for part in portions(batches, "text", PORTION_BYTES):
             found = align_texts(part.column("text"), aligned)
             yield pa.RecordBatch.from_arrays([part.column("row"), *found.values()], ["row", *found])
+            pa.default_memory_pool().release_unused()
 
     kind = f"row {rows.schema['row'].dataType.simpleString()}, n_a bigint, n_b bigint, n_groups bigint"
     aligned = rows.mapInArrow(align, f"{kind}, groups_sha256 string, pairs array<bigint>, times array<bigint>")
