@@ -22,11 +22,13 @@ with a processing-time trigger.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from threading import Event
 from typing import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.listener import StreamingQueryListener
 from pyspark.sql.types import StructType
 
 from sluice.functions.columns import encode_nested_as_json
@@ -43,6 +45,9 @@ WRITTEN = "rows_written"
 # Files per micro-batch unless the caller says otherwise.
 DEFAULT_FILES_PER_TRIGGER = 1000
 
+# How long to wait for the last progress reports of a stream that has ended.
+REPORT_SECONDS = 300
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -81,21 +86,45 @@ def read_stream(
     return spark.readStream.format(fmt).schema(schema).options(**opts).load(path)
 
 
+class _Progress(StreamingQueryListener):
+    """Adds up what each batch of a stream read and wrote. Spark itself keeps the last 100 reports only."""
+
+    def __init__(self) -> None:
+        self.runs: dict[str, list] = {}
+        self.ended: dict[str, Event] = {}
+
+    def of(self, run_id) -> tuple[list, Event]:
+        return self.runs.setdefault(str(run_id), []), self.ended.setdefault(str(run_id), Event())
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        seen = event.progress.observedMetrics.get(WRITTEN)
+        self.of(event.progress.runId)[0].append((event.progress.numInputRows, None if seen is None else int(seen["rows"])))
+
+    def onQueryTerminated(self, event) -> None:
+        self.of(event.runId)[1].set()
+
+
 def run_available(writer) -> StreamRun:
     """Start a stream writer with an available-now trigger and wait for it."""
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    progress = query.recentProgress
-    batches = sum(1 for p in progress if p.get("numInputRows", 0) > 0)
-    rows = sum(int(p.get("numInputRows", 0)) for p in progress)
-    written = []
-    for p in progress:
-        seen = (p.get("observedMetrics") or {}).get(WRITTEN)
-        if seen is not None:
-            written.append(int(seen["rows"]))
-    return StreamRun(batches, rows, sum(written) if written else None)
+    progress, streams = _Progress(), SparkSession.getActiveSession().streams
+    streams.addListener(progress)
+    try:
+        query = writer.trigger(availableNow=True).start()
+        batches, ended = progress.of(query.runId)
+        query.awaitTermination()
+        # Reports arrive in order, the end of the stream last.
+        if not ended.wait(REPORT_SECONDS):
+            raise TimeoutError(f"no report of the end of stream {query.runId}")
+    finally:
+        streams.removeListener(progress)
+    written = [rows for _, rows in batches if rows is not None]
+    return StreamRun(sum(read > 0 for read, _ in batches), sum(read for read, _ in batches), sum(written) if written else None)
 
 
 def stream_files(
