@@ -10,9 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from sluice.jobs.catalog import table
 from sluice.operators import quality
+from sluice.operators.reconcile import control_totals
 from sluice.sinks.files import write_files, write_observed
 
 CHECKED_TABLES = ("trips", "staff", "price_obs", "member_docs")
@@ -93,3 +95,13 @@ def validate_and_load_trips(
     report_back = spark.read.schema(quality.REPORT_SCHEMA).json(report_target)
     write_files(quality.alerts(report_back, rules_df), alerts_target, "json", single_file=True)
     return LoadResult(int(seen["loaded"]), int(seen["rows"]) - int(seen["loaded"]))
+
+
+def reconcile_trip_load(spark: SparkSession, tables_dir: str, output: str) -> DataFrame:
+    """Rows and money of the trip feed per pickup day, beside what ``validate_and_load_trips`` wrote to ``output``."""
+    trips = table(spark, tables_dir, "trips")
+    # The folder names of ``passed`` are read as booleans, whichever outcomes there are.
+    schema = StructType([*trips.schema.fields, StructField("passed", BooleanType())])
+    written = spark.read.schema(schema).parquet(output)
+    outputs = {"read": trips, "loaded": written.filter("passed"), "quarantined": written.filter("not passed")}
+    return control_totals(outputs, F.to_date("pickup_at"), F.col("total")).withColumnRenamed("group", "pickup_date")

@@ -120,11 +120,19 @@ def role(endpoint: dict) -> str | None:
     return t if t in ("source", "target") else None
 
 
+def replaced_by(role: str, key: str) -> tuple[str, ...]:
+    """Keys that stand in for a required one: a source may run a query, and a password may lie in the environment."""
+    if key == "password":
+        return ("passwordEnv",)
+    return ("query",) if role == "source" and key in ("schemaName", "tableName") else ()
+
+
 def check_spec(endpoints: list[dict], source_file_types=READABLE_FILE_TYPES) -> list[tuple]:
     """Problems of one parsed spec, with the rules of ``sluice.plans.spec_table``.
 
-    Used by the job runner on its single spec before anything is read; the
-    table version applies the same rules to a whole table of specs in Spark.
+    Used by the job runner on its single spec before anything is read. The table
+    version applies the same rules to a whole table of specs in Spark, but does
+    not accept the alternative keys of ``replaced_by``.
     """
     problems = []
     sources = [e for e in endpoints if role(e) == "source"]
@@ -142,7 +150,7 @@ def check_spec(endpoints: list[dict], source_file_types=READABLE_FILE_TYPES) ->
                 problems.append((f"unknown_{kind}_type", ct))
                 continue
             for key in REQUIRED_KEYS[ctl]:
-                if key not in e:
+                if key not in e and not any(other in e for other in replaced_by(kind, key)):
                     problems.append(("missing_key", key))
             ft = e.get("fileType")
             if kind == "source" and ctl == "filesystem" and isinstance(ft, str):
