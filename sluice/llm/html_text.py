@@ -10,6 +10,8 @@ text of all its pages is read; pages that lack it use their own best container.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -36,26 +38,28 @@ AROUND = frozenset(
 )
 #: Behind these words a class tells what an element has or lacks, not what it is.
 HAVING = frozenset("has have having no with without".split())
-#: An element named like surroundings is part of the text if it holds more than this share of the page's text outside
-#: links. The first share is for names that only contain such a word, the second for names that are one.
-MOST, NEARLY_ALL = 0.5, 0.9
+#: Words that make a class tell how a page is set up, such as ``comments-open``.
+STATES = frozenset("closed disabled enabled off on open".split())
+#: Words that mark what readers wrote.
+REMARKS = frozenset("comment comments discussion disqus replies respond".split())
 #: Words in a class or id that mark the text itself.
 TEXTUAL = frozenset("article articlebody body content entry main post story text".split())
+#: Elements that hold running text.
+TOLD = frozenset("blockquote h1 h2 h3 h4 h5 h6 p".split())
 #: An open element of the second kind is closed when one of the first starts.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 NAME = re.compile(r"[a-z]+").findall
 CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
-def limit_of(names: str) -> float:
-    """The share of the page's text up to which an element with these classes and id surrounds the article; 0 if they do not say so."""
-    limit = 0.0
+def marks(names: str) -> set[str]:
+    """The words of these classes and id that say an element surrounds the article."""
+    found = set()
     for name in names.split():
         words = NAME(CAMEL.sub(" ", name).lower())
-        own = words[: next((i for i, w in enumerate(words) if w in HAVING), len(words))]
-        if not AROUND.isdisjoint(own):
-            limit = max(limit, NEARLY_ALL if len(words) == 1 else MOST)
-    return limit
+        if STATES.isdisjoint(words):
+            found |= AROUND.intersection(words[: next((i for i, w in enumerate(words) if w in HAVING), len(words))])
+    return found
 
 
 class Page(HTMLParser):
@@ -63,8 +67,11 @@ class Page(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.labels, self.around, self.textual = ["#page"], [-1], [""], [0.0], [False]
-        self.open = [0]
+        self.tags, self.parents, self.labels, self.around, self.textual = ["#page"], [-1], [""], [set()], [False]
+        self.hidden, self.open, self.unclosed = [False], [0], Counter()
+        # Elements with equal paths have equal numbers.
+        self.numbers: dict[tuple[int, str], int] = {}
+        self.path_numbers = [0]
         self.blocks: list[tuple[int, str]] = []
         self.words: list[str] = []
         self.at = 0
@@ -90,6 +97,8 @@ class Page(HTMLParser):
             self.words = []
 
     def _close_to(self, place: int) -> None:
+        for i in self.open[place:]:
+            self.unclosed[self.tags[i]] -= 1
         del self.open[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -120,14 +129,18 @@ class Page(HTMLParser):
         self.tags.append(tag)
         self.parents.append(self.open[-1])
         self.labels.append(".".join([tag, *dict.fromkeys("".join(NAME(c)) for c in classes.lower().split())]))
-        hidden = "hidden" in about or about.get("aria-hidden") == "true" or "display:none" in style
-        self.around.append(1.0 if hidden else limit_of(f"{classes} {own_id}") if names & AROUND else 0.0)
+        self.path_numbers.append(self.numbers.setdefault((self.path_numbers[self.open[-1]], self.labels[-1]), len(self.numbers) + 1))
+        self.hidden.append("hidden" in about or about.get("aria-hidden") == "true" or "display:none" in style)
+        self.around.append(marks(f"{classes} {own_id}") if names & AROUND else set())
         self.textual.append(bool(names & TEXTUAL) or about.get("role") == "main")
         self.open.append(len(self.tags) - 1)
+        self.unclosed[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
+        if not self.unclosed[tag]:
+            return
         for place in range(len(self.open) - 1, 0, -1):
             name = self.tags[self.open[place]]
             if name == tag:
@@ -143,25 +156,21 @@ class Page(HTMLParser):
     def _settle(self) -> None:
         """Find out which elements are left out, and how much text each of the others holds."""
         n = len(self.tags)
-        # What holds the first article is a wrapper, whatever it is called.
-        wraps = [False] * n
-        at = next((i for i, t in enumerate(self.tags) if t in ("article", "main")), 0)
-        while at > 0:
-            wraps[at], at = True, self.parents[at]
-        self.out, in_article = [False] * n, [False] * n
+        remark = [False] * n
+        for i in range(1, n) if any(self.around) else ():
+            remark[i] = remark[self.parents[i]] or not REMARKS.isdisjoint(self.around[i])
+        # What holds the first article is no hidden element, whatever it says. Readers' comments are often articles too.
+        first = next((i for i, t in enumerate(self.tags) if t in ("article", "main") and not remark[i]), 0)
+        wraps = set(self._upwards(first))
+        self.out, named, in_article = [False] * n, [False] * n, [False] * n
         for i in range(1, n):
             up, tag = self.parents[i], self.tags[i]
-            in_article[i] = in_article[up] or tag == "article"
-            left_out = tag in DROPPED or (tag == "header" and not in_article[up])
-            hidden = self.around[i] == 1 and not wraps[i] and tag not in ("html", "body")
-            self.out[i] = self.out[up] or left_out or hidden
-        named = [i for i in range(1, n) if self.around[i] and not (self.out[i] or wraps[i]) and self.tags[i] not in ("html", "body")]
-        if named:
-            plain = self._plain_text()
-            for i in named:
-                self.out[i] = plain[i] <= self.around[i] * plain[0]
-            for i in range(named[0], n):
-                self.out[i] = self.out[i] or self.out[self.parents[i]]
+            in_article[i] = in_article[up] or tag in ("article", "main")
+            left_out = tag in DROPPED or (tag == "header" and not in_article[up]) or (self.hidden[i] and i not in wraps)
+            self.out[i] = self.out[up] or (left_out and tag not in ("html", "body"))
+            named[i] = bool(self.around[i]) and tag not in ("html", "body")
+        if any(named):
+            self._leave_out(named, remark, in_article, first)
         self.held, links = [0] * n, [0] * n
         for at, text in self.blocks:
             if not self.out[at]:
@@ -174,17 +183,31 @@ class Page(HTMLParser):
             for h, k, t, s in zip(self.held, links, self.tags, self.textual)
         ]
 
-    def _plain_text(self) -> list[int]:
-        """For each element the characters in it that are neither in links nor left out."""
-        plain, linked = [0] * len(self.tags), [False] * len(self.tags)
-        for i in range(1, len(self.tags)):
-            linked[i] = self.tags[i] == "a" or linked[self.parents[i]]
+    def _upwards(self, at: int) -> Iterator[int]:
+        while at > 0:
+            yield at
+            at = self.parents[at]
+
+    def _leave_out(self, named: list[bool], remark: list[bool], in_article: list[bool], first: int) -> None:
+        """Leave out elements named like surroundings, however long they are.
+
+        If no paragraph, heading or article has text apart from them, the name
+        misleads: the first article stays with what holds it, or without one the
+        element with most text of its own. What readers wrote never stays.
+        """
+        owner, linked, own, told = [0] * len(named), [False] * len(named), Counter(), False
+        for i in range(1, len(named)):
+            up = self.parents[i]
+            owner[i], linked[i] = i if named[i] else owner[up], linked[up] or self.tags[i] == "a"
         for at, text in self.blocks:
-            if not (self.out[at] or linked[at]):
-                plain[at] += len(text)
-        for i in range(len(plain) - 1, 0, -1):
-            plain[self.parents[i]] += plain[i]
-        return plain
+            if not (self.out[at] or linked[at] or remark[at]):
+                own[owner[at]] += len(text)
+                told = told or (not owner[at] and (in_article[at] or self.tags[at] in TOLD))
+        kept = set()
+        if not told and (first or not own[0]):
+            kept = set(self._upwards(first or max(own, key=own.get, default=0)))
+        for i in range(1, len(named)):
+            self.out[i] = self.out[i] or self.out[self.parents[i]] or (named[i] and i not in kept)
 
     def path(self, at: int) -> str:
         labels = []
@@ -195,11 +218,14 @@ class Page(HTMLParser):
 
     def best(self, path: str | None = None) -> int:
         """The container with the highest score, the innermost of equals; with a path, among those it leads to."""
-        found, most = 0, 0.0
-        label = path.rsplit("/", 1)[-1] if path else None
+        found, most, wanted = 0, 0.0, 0
+        for label in path.split("/") if path else ():
+            wanted = self.numbers.get((wanted, label))
+            if wanted is None:
+                return 0
         for i in range(1, len(self.tags)):
             if self.tags[i] in CONTAINERS and self.scores[i] >= most and self.scores[i] > 0 and not self.out[i]:
-                if label is None or (self.labels[i] == label and self.path(i) == path):
+                if not path or self.path_numbers[i] == wanted:
                     found, most = i, self.scores[i]
         return found
 

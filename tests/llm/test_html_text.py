@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from sluice.llm.html_text import extract_text, host_paths, main_text
@@ -31,6 +33,24 @@ def test_text_in_an_element_named_like_its_surroundings(name):
     assert main_text(f'<body><div class="{name}"><p>{text}</p>{small}</div>{small}</body>') == text
 
 
+@pytest.mark.parametrize("share", [0.6, 0.9, 0.99])
+@pytest.mark.parametrize("name", ["comment-list", "comments-area", "sidebar-widget", "comments", "sidebar"])
+def test_long_surroundings_are_not_the_article(share, name):
+    """The remarks are made up."""
+    text = "A short article that says all there is to say."
+    long = f"<article><p>{'I read it all and have much to add. ' * int(share / (1 - share) * 2)}</p></article>"
+    around = f'<div class="{name}">{long * 3}</div>'
+    for page in (f"<article><p>{text}</p></article>{around}", f"<article><p>{text}</p>{around}</article>", f"<div><p>{text}</p></div>{around}",
+                 f"{around}<div><p>{text}</p></div>", f"<main><div><p>{text}</p></div>{around}</main>"):
+        assert main_text(f"<html><body>{page}</body></html>") == text
+
+
+def test_many_unmatched_tags():
+    started = time.process_time()
+    assert main_text("<div>" * 16_000 + "text" + "</section>" * 20_000) == "text"
+    assert time.process_time() - started < 2
+
+
 def test_open_comments():
     assert main_text("<script>var s='<!--';</script><article>Text</article>") == "Text"
     assert main_text("<article>Text</article><!-- open <p>no text</p> at all") == "Text"
