@@ -40,7 +40,7 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents packed into training sequences of at most 2048 tokens."""
     docs = table(spark, tables_dir, "documents")
-    return packing.pack(docs, tokenizer("word_bpe_49k.json"), keep_ids=False)
+    return packing.pack(docs, tokenizer("word_bpe_49k.json"))
 
 
 def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,13 +72,13 @@ def plan_packs(histogram: dict[int, int], capacity: int) -> list[tuple[int, int,
 
 
 def tokenized_pieces(
-    docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int, text: str, doc_id: str, keep_ids: bool
+    docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int, text: str, doc_id: str
 ) -> DataFrame:
     """Every document's ids and an end mark, cut into pieces of at most ``capacity``.
 
     ``part`` and ``nth`` number the pieces of equal length that one task made.
     """
-    added = StructType.fromDDL(PIECE_COLUMNS + (", ids array<int>" if keep_ids else ""))
+    added = StructType.fromDDL(PIECE_COLUMNS + ", ids array<int>")
     schema = StructType(docs.select(col(doc_id).alias("doc_id")).schema.fields + added.fields)
     end = np.array([end_id], "<u4").tobytes()
 
@@ -95,12 +95,9 @@ def tokenized_pieces(
                     ids.append(i)
                     rows.append((start, length, zlib.crc32(piece), total, part, seen[length]))
                     seen[length] += 1
-                    if keep_ids:
-                        pieces.append(np.frombuffer(piece, "<i4"))
+                    pieces.append(np.frombuffer(piece, "<i4"))
             numbers = np.array(rows, np.int64).reshape(-1, 6)
-            columns = [batch.column("doc_id").take(pa.array(ids, pa.int64())), *map(pa.array, numbers.T)]
-            if keep_ids:
-                columns.append(pa.array(pieces, pa.list_(pa.int32())))
+            columns = [batch.column("doc_id").take(pa.array(ids, pa.int64())), *map(pa.array, numbers.T), pa.array(pieces, pa.list_(pa.int32()))]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return docs.select(col(doc_id).alias("doc_id"), col(text).cast("string").alias("text")).mapInArrow(cut, schema)
@@ -113,19 +110,18 @@ def pack(
     end_id: int = 1,
     text: str = "text",
     doc_id: str = "doc_id",
-    keep_ids: bool = True,
 ) -> DataFrame:
     """Pieces of documents and the sequence each one goes to.
 
     Returns ``doc_id``, ``start`` (ids of the document before the piece),
     ``length``, ``ids_crc32`` (of the ids as little-endian unsigned 32-bit
     numbers), ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence,
-    without gaps from 0) and, if wanted, the ``ids`` themselves. A null text
+    without gaps from 0) and the ``ids`` themselves. A null text
     counts as empty and gives its end mark alone. Repeated rows are packed as
     documents of their own; other columns of ``docs`` are not returned.
     """
     spark = docs.sparkSession
-    pieces = stored(tokenized_pieces(docs, tokenizer_json, capacity, end_id, text, doc_id, keep_ids), "pieces")
+    pieces = stored(tokenized_pieces(docs, tokenizer_json, capacity, end_id, text, doc_id), "pieces")
     by_part = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = by_part.select("length", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ranked_before"))
@@ -146,5 +142,5 @@ def pack(
         "doc_tokens",
         (F.col("first_sequence") + F.col("rank") - F.col("first_rank")).alias("sequence_id"),
         "offset",
-        *(["ids"] if keep_ids else []),
+        "ids",
     )
