@@ -149,20 +149,21 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     words = stored(word_counts(docs, text), "words")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     least = max(MIN_COUNT, MIN_SHARE * size["n"])
-    common = words.filter(F.col("n") >= least)
+    common = words.filter(F.col("n") >= least).withColumn("members", F.lit(1))
     endings = (
         words.filter(F.col("n") < least)
         .groupBy(F.concat(F.lit(b"\0"), F.expr("substring(word, -3, 3)")).alias("word"))
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("members"))
         .filter(F.col("n") >= least)
     )
     total = size["n"] + UNSEEN * (size["v"] + 1)
     symbols, root = {}, [1.0]
     for table in (common, endings):
         found = table.toArrow()
-        for w, n in zip(found["word"].to_pylist(), found["n"].to_pylist()):
+        for w, n, members in zip(*(found[c].to_pylist() for c in ("word", "n", "members"))):
             symbols[w] = len(root)
-            root.append((n + UNSEEN) / total)
+            # Each word of a class has its own share for what was not seen.
+            root.append((n + members * UNSEEN) / total)
         if table is common:
             frequent = np.log10(root)
     reader, root = Reader(symbols), np.array(root)

@@ -63,6 +63,21 @@ def test_distributions_sum_to_one(model):
             assert p.sum() == pytest.approx(1, abs=1e-6)
 
 
+def test_known_words_share_one_whole_when_some_are_rare(spark):
+    texts = [f"the big {w} ran home" for w in ("dog", "cat") for _ in range(60)]
+    texts += [f"the odd {a}{b}tion ended" for a in "abcdefgh" for b in "klmnop"] + [f"zz{i}" for i in range(9)]
+    model = st.train(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA))
+    words = model.words.collect()
+    total = model.train_tokens + st.UNSEEN * (model.distinct_tokens + 1)
+    share = np.array([(r.n + st.UNSEEN) / total for r in words] + [st.UNSEEN / total])
+    symbols = np.array([*(model.reader([bytes(r.word)])[1][0] for r in words), 0])
+    assert (symbols >= len(model.frequent)).sum() >= 48 and any(len(level.contexts) for level in model.levels)
+    for level in model.levels:
+        for context in level.contexts:
+            after = share * 10 ** st.gains(model.levels, np.full(len(symbols), context), symbols)
+            assert after.sum() == pytest.approx(1, abs=1e-6)
+
+
 def test_empty_training_table(spark):
     docs = spark.createDataFrame([(1, "some text", "x")], SCHEMA)
     got = st.score(docs, st.train(docs.limit(0))).first()
