@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 #: Size of a sketch. Shares read from it are off by about 0.003.
 SKETCH_SIZE = 1200
 #: Quantiles by which two distributions are compared.
-STEPS = 400
+STEPS = 160
 
 
 def delivery_drift(values: DataFrame) -> DataFrame:
