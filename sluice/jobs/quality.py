@@ -7,6 +7,7 @@ Rules on ``trips``, ``staff``, ``price_obs`` and ``member_docs`` are checked;
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from sluice.jobs.catalog import table
 from sluice.operators import quality
 from sluice.operators.reconcile import control_totals
+from sluice.operators.suggest import suggest_rules
 from sluice.sinks.files import write_files, write_observed
 
 CHECKED_TABLES = ("trips", "staff", "price_obs", "member_docs")
@@ -105,3 +107,9 @@ def reconcile_trip_load(spark: SparkSession, tables_dir: str, output: str) -> Da
     written = spark.read.schema(schema).parquet(output)
     outputs = {"read": trips, "loaded": written.filter("passed"), "quarantined": written.filter("not passed")}
     return control_totals(outputs, F.to_date("pickup_at"), F.col("total")).withColumnRenamed("group", "pickup_date")
+
+
+def suggest_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules that nearly all rows of the typed tables keep to, as a start for tables without any."""
+    rules = [suggest_rules(t).select(F.lit(n).alias("table_name"), "*") for n, t in _tables(spark, tables_dir, CHECKED_TABLES).items()]
+    return reduce(DataFrame.unionByName, rules)

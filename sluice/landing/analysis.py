@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sluice.functions.columns import col
 from sluice.operators import quality
 from sluice.operators.ranking import attach_names, top_n_by_sum
+from sluice.operators.reach import reach_all
 
 
 def duplicate_keys(records: DataFrame, family: str, key_columns) -> DataFrame:
@@ -54,6 +55,34 @@ def top_performers(perf: DataFrame, staff: DataFrame, year: int = 2025, n: int =
     return attach_names(top, staff, "staff_id", "full_name").select("staff_id", "full_name", "revenue")
 
 
+def team_revenue(results: DataFrame, staff: DataFrame, year: int = 2025) -> DataFrame:
+    """What each manager's organisation brought in over the periods of ``year``.
+
+    ``results`` holds ``staff_id``, ``period`` and ``revenue``, one row for each
+    person and period. A team is everyone below a manager, at any depth, each
+    person once and the manager never, even where reporting lines form a loop.
+    ``levels`` counts the steps down to the member furthest away.
+    """
+    amount = F.sum("revenue").cast("decimal(18,2)").alias("revenue")
+    revenue = results.filter(F.col("period").startswith(str(int(year)))).groupBy("staff_id").agg(amount)
+    lines = reach_all(staff.select(F.col("manager_id").alias("source"), F.col("staff_id").alias("target")))
+    nothing = F.lit(0).cast("decimal(18,2)")
+    teams = (
+        lines.join(revenue.withColumnRenamed("staff_id", "target"), "target", "left")
+        .groupBy(F.col("source").alias("staff_id"))
+        .agg(
+            F.count_if(F.col("steps") == 1).alias("direct_reports"),
+            F.count(F.lit(1)).alias("team_size"),
+            F.max("steps").alias("levels"),
+            F.coalesce(F.sum("revenue").cast("decimal(18,2)"), nothing).alias("team_revenue"),
+        )
+    )
+    people = staff.select("staff_id", "full_name").join(revenue, "staff_id", "left")
+    return people.join(teams, "staff_id").select(
+        "staff_id", "full_name", "direct_reports", "team_size", "levels", F.coalesce("revenue", nothing).alias("own_revenue"), "team_revenue"
+    )
+
+
 def record_rules_report(tables: dict, rules: list, refs: dict) -> DataFrame:
     """Rule counts over parsed text records (values as written, untrimmed)."""
     return quality.quality_report(tables, rules, refs)
