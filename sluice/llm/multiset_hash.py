@@ -16,6 +16,7 @@ ones, which fill those completely, by later ones.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,8 +32,8 @@ CROWDED = LEVEL_PLACES * 3 // 4
 #: A word, at most 16 characters of it, or one character of a script without spaces.
 WORD = r"[^\s\x{2E80}-\x{10FFFF}]{1,16}|\S"
 
-#: Neighbouring documents that a task brings together at a time, about.
-NEIGHBOURS = 2_000
+#: Neighbouring documents that a task brings together at a time, about, and the most ranges they are cut into.
+NEIGHBOURS, MOST_RANGES = 2_000, 20_000
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -124,18 +125,31 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
 
 
+def _ranges(docs: DataFrame, doc_id: str) -> Column:
+    """The range of a row's id: ranges hold about as many rows each, however ids are spread. Without an id it is -1."""
+    count = min(docs.select(F.count(col(doc_id))).first()[0] // NEIGHBOURS, MOST_RANGES)
+    if count < 2:
+        return F.when(col(doc_id).isNull(), -1).otherwise(0)
+    cuts = docs.select(F.percentile_approx(col(doc_id).cast("double"), [i / count for i in range(1, count)], 10 * count)).first()[0]
+    cuts = sorted(set(cuts))
+    # Cuts are looked up in two steps: first the block, then the place in it.
+    step = math.isqrt(len(cuts)) + 1
+    blocks = [cuts[i : i + step] for i in range(0, len(cuts), step)]
+    up_to = lambda some: F.size(F.filter(some, lambda cut: cut <= col(doc_id).cast("double")))
+    block = up_to(F.lit([b[0] for b in blocks]))
+    place = F.when(block == 0, 0).otherwise((block - 1) * step + up_to(F.get(F.array(*(F.lit(b) for b in blocks)), block - 1)))
+    return F.when(col(doc_id).isNull(), -1).otherwise(place)
+
+
 def with_next(docs: DataFrame, doc_id: str, columns: list[str]) -> DataFrame:
     """``docs`` with ``next``, a struct of these columns of the row with the next smaller ``doc_id``.
 
     The last row is followed by the first. Rows without an id come last; rows
-    with equal ids follow each other by their content. Ids are cut into equal
-    ranges, and the first row of each range is also sent to the one before it,
+    with equal ids follow each other by their content. Ids are cut into ranges of
+    equal numbers of rows, and the first row of each range is also sent to the one before it,
     so no task sees more than its range.
     """
-    ids = docs.agg(F.count(F.lit(1)).alias("n"), F.min(col(doc_id)).alias("low"), F.max(col(doc_id)).alias("high")).first()
-    low = float(ids["low"] or 0)
-    width = max(1.0, (float(ids["high"] or 0) - low) / max(1, ids["n"] // NEIGHBOURS))
-    part = F.coalesce(F.floor((col(doc_id).cast("double") - low) / width), F.lit(-1))
+    part = _ranges(docs, doc_id)
     row = F.struct(*(col(c) for c in docs.columns)).alias("row")
     tie = F.xxhash64(*(col(c) for c in columns)).alias("tie")
     rows = docs.select(row, col(doc_id).alias("id"), tie, part.alias("part"), F.lit(False).alias("guest"))

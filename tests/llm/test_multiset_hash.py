@@ -68,3 +68,13 @@ def test_odd_rows(spark):
     one = mh.compare_with_edits(df.filter("text = 'a'")).first()
     assert (one.near_edited, one.near_next) == (1.0, 1.0)
     assert mh.compare_with_edits(df.limit(0)).count() == 0
+
+
+def test_ranges_hold_equal_numbers_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(mh, "NEIGHBOURS", 100)
+    ids = [*range(6_000), 10**15, -(10**12), None]
+    df = spark.createDataFrame([(i,) for i in ids], "doc_id bigint").repartition(4)
+    found = df.select("doc_id", mh._ranges(df, "doc_id").alias("part")).orderBy("doc_id").collect()
+    parts = [r.part for r in found]
+    assert parts == sorted(parts) and parts.count(-1) == 1
+    assert max(map(parts.count, set(parts))) <= 200
