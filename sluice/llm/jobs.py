@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import functools
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,9 +82,10 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(table(spark, tables_dir, "documents"), words=4, max_bits=4)
 
 
+@functools.cache
 def surrogate_key() -> str:
-    """The key of all surrogates, from ``SURROGATE_KEY``; set it to keep them from being guessed."""
-    return os.environ.get("SURROGATE_KEY", "sluice")
+    """The key of all surrogates, from ``SURROGATE_KEY``. Without it, every process draws one of its own."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex()
 
 
 def private_data_replaced(spark: SparkSession, tables_dir: str) -> DataFrame:

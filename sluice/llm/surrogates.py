@@ -28,7 +28,9 @@ EITHER = (
 TITLES = rf"(?:(?:{MALE}|{FEMALE}|{EITHER})\.? )+"
 #: A part of a name; hyphens and apostrophes belong to it before a capital.
 NAME_WORD = r"\p{Lu}(?:\p{L}|[-'’](?=\p{Lu}))+"
-NAMED = rf"{TITLES}{NAME_WORD}(?: {NAME_WORD})?"
+#: Initials stay as they are, like the forms of address before them.
+INITIALS = r"(?:\p{Lu}\. ?){0,3}"
+NAMED = rf"{TITLES}{INITIALS}{NAME_WORD}(?: {NAME_WORD})?"
 #: Words that start many sentences. Behind a title they may be names, alone they are not taken for one.
 ORDINARY = """A An And As At But By Can Do For From He Her Here His How I If In Is It Its May My No Not Now Of On Or Our She So That The Their Then There
     These They This Those To We What When Where Which Who Why Will With You Your Aber Als Am An Auch Auf Aus Bei Da Das Dem Den Der Des Die Dies Diese Dieser
@@ -45,8 +47,13 @@ PRIVATE = "|".join(
         "(?<![\\p{L}\\w])(?:"
         + "|".join(
             [
-                r"(?:\d{1,3}\.){3}\d{1,3}(?!\.?\w)",
-                r"(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\w)",
+                # Four numbers behind such a word are a version.
+                r"(?<!(?i:version|release|build|v)[ :.]{1,2})(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w)",
+                r"(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![\w:])",
+                r"(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5}(?![\w:])",
+                # Cards start with 2 to 6, unlike times in milliseconds and book numbers.
+                r"(?:[2-6]\d{13,18}|4\d{12}|[2-6]\d{3}([ -])\d{4}\1\d{4}\1\d{4})(?!\w)",
+                r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
                 r"(?:\+\d{1,3}[ .-]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)",
                 r"\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\w)",
                 r"\d{3}-\d{2}-\d{4}(?!\w)",
@@ -72,7 +79,8 @@ def _kind(found: Column) -> Column:
     return (
         F.when(found.rlike(f"^{LABELLED}") | found.startswith("AKIA"), "secret")
         .when(found.contains("@"), "email")
-        .when(found.rlike(r"^\d+\.\d+\.\d+\.\d+$"), "address")
+        .when(found.rlike(r"^\d+\.\d+\.\d+\.\d+$|^[0-9A-Fa-f]{1,4}:"), "address")
+        .when(found.rlike(r"^[A-Z]{2}\d{2}"), "account")
         .when(found.rlike(r"^\d[\d -]{12,}$"), "card")
         .when(found.rlike(r"^[+(\d]"), "phone")
         .otherwise("name")
@@ -81,12 +89,25 @@ def _kind(found: Column) -> Column:
 
 def _name_parts(found: Column) -> tuple[Column, Column, Column]:
     """The forms of address before a name, its words, and the kind of given name that they tell, or null."""
-    titles = F.regexp_extract(found, f"^{TITLES}", 0)
+    titles = F.regexp_extract(found, f"^{TITLES}{INITIALS}", 0)
     words = F.split(found.substr(F.length(titles) + 1, F.length(found)), " ")
     gendered = lambda forms: titles.rlike(rf"(?:^| )(?:{forms})\.? ")
     return titles, words, F.when(gendered(FEMALE), "given name, female").when(gendered(MALE), "given name, male")
 
 
+def _remainder(account: Column) -> Column:
+    """An international account number modulo 97, its first four characters read last; 1 if it is valid."""
+    moved = F.concat(account.substr(F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    value = lambda c: F.conv(c, 36, 10).cast("int")
+    return F.aggregate(F.split(moved, ""), F.lit(0), lambda r, c: (r * F.when(value(c) > 9, 100).otherwise(10) + value(c)) % 97)
+
+
+def _valid(found: Column) -> Column:
+    """Whether a match has the check digits that its kind must have; other numbers only look alike."""
+    kind = _kind(found)
+    return F.when(kind == "card", F.call_function("luhn_check", _digits(found))).when(kind == "account", _remainder(F.replace(found, F.lit(" "), F.lit(""))) == 1).otherwise(True)
+
+
 def _entities(found: Column) -> Column:
     """What a match mentions: an array of (kind, canonical form), for a name one for each word."""
     kind = _kind(found)
@@ -98,10 +119,13 @@ def _entities(found: Column) -> Column:
     canon = (
         F.when(kind == "secret", F.regexp_replace(found, f"^{LABELLED}", ""))
         .when(kind == "email", F.lower(found))
-        .when(kind == "address", found)
+        .when(kind == "address", F.lower(found))
+        .when(kind == "account", F.replace(found, F.lit(" "), F.lit("")))
+        # A phone number is the same with and without its country code.
+        .when(kind == "phone", F.right(_digits(found), F.lit(10)))
         .otherwise(_digits(found))
     )
-    return F.when(kind == "name", names).otherwise(F.array(F.struct(kind.alias("kind"), canon.alias("canon"))))
+    return F.when(kind == "name", names).otherwise(F.filter(F.array(F.struct(kind.alias("kind"), canon.alias("canon"))), lambda _: _valid(found)))
 
 
 def _check_digit(body: Column) -> Column:
@@ -137,12 +161,12 @@ def _draw(key: str) -> Column:
     n = F.length(canon)
     octet = lambda i: (F.conv(F.substring(digest, 2 * i + 1, 2), 16, 10).cast("int") % 254 + 1).cast("string")
     card = F.concat(F.substring(canon, 1, 1), digits.substr(F.lit(1), n - 2))
-    # The country code stays, and area codes start at 2.
-    phone = F.concat(
-        canon.substr(F.lit(1), F.greatest(n - 10, F.lit(0))),
-        F.translate(F.substring(digits, 1, 1), "01", "89"),
-        digits.substr(F.lit(2), F.least(n, F.lit(10)) - 1),
-    )
+    # Area codes start at 2.
+    phone = F.concat(F.translate(F.substring(digits, 1, 1), "01", "89"), digits.substr(F.lit(2), n - 1))
+    country, number = F.substring(canon, 1, 2), alike(canon.substr(F.lit(5), n))
+    account = F.concat(country, F.lpad((98 - _remainder(F.concat(country, F.lit("00"), number))).cast("string"), 2, "0"), number)
+    # A prefix that is kept for examples.
+    long_address = F.concat(F.lit("2001:db8"), *(F.concat(F.lit(":"), F.substring(digest, 4 * i + 1, 4)) for i in range(6)))
     # Addresses at example.org reach nobody.
     more = letters.substr(F.lit(60), attempt)
     email = F.concat(alike(F.substring_index(canon, "@", 1)), more, F.lit("@mail"), F.substring(digits, 128, 1), F.lit(".example.org"))
@@ -160,6 +184,8 @@ def _draw(key: str) -> Column:
     return (
         F.when(kind == "secret", F.when(canon.startswith("AKIA"), F.concat(F.lit("AKIA"), alike(F.substring(canon, 5, 1_000)))).otherwise(alike(canon)))
         .when(kind == "email", email)
+        .when(kind == "account", account)
+        .when((kind == "address") & canon.contains(":"), long_address)
         .when(kind == "address", F.concat_ws(".", *(octet(i) for i in range(4))))
         .when(kind == "card", F.concat(card, _check_digit(card)))
         .when(kind == "phone", phone)
@@ -205,20 +231,24 @@ def _rewritten(found: Column, surrogates: Column) -> Column:
     name = F.transform(
         words, lambda w, i: F.coalesce(named(F.when(i < F.size(words) - 1, given).otherwise("surname"), w), *(named(k, w) for k in kinds))
     )
-    only = named(F.element_at(entities, 1)["kind"], F.element_at(entities, 1)["canon"])
+    only = named(F.get(entities, F.lit(0))["kind"], F.get(entities, F.lit(0))["canon"])
+    # A country code stays.
+    code = F.when(kind == "phone", _digits(found).substr(F.lit(1), F.greatest(F.length(_digits(found)) - 10, F.lit(0)))).otherwise("")
+    filled = F.when(kind == "account", r"[0-9A-Z]").otherwise("[0-9]")
     placed = F.aggregate(
         F.split(found, ""),
-        F.struct(F.lit("").alias("done"), only.alias("rest")),
+        F.struct(F.lit("").alias("done"), F.concat(code, only).alias("rest")),
         lambda s, c: F.when(
-            c.rlike("[0-9]"),
+            F.regexp_like(c, filled),
             F.struct(F.concat(s["done"], F.substring(s["rest"], 1, 1)).alias("done"), s["rest"].substr(F.lit(2), F.lit(99)).alias("rest")),
         ).otherwise(F.struct(F.concat(s["done"], c).alias("done"), s["rest"].alias("rest"))),
         lambda s: s["done"],
     )
     return (
         F.when(kind == "name", F.concat(titles, F.array_join(name, " ")))
+        .when(only.isNull(), found)
         .when(kind == "secret", F.concat(F.regexp_extract(found, f"^(?:{LABELLED})?", 0), only))
-        .when(kind.isin("card", "phone"), placed)
+        .when(kind.isin("card", "phone", "account"), placed)
         .otherwise(only)
     )
 
@@ -226,8 +256,8 @@ def _rewritten(found: Column, surrogates: Column) -> Column:
 def replace_private(docs: DataFrame, key: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``docs`` with surrogates in the text and their number in ``n_replaced``.
 
-    E-mail and IP addresses, card, phone and social-security numbers, labelled
-    secrets, access keys and names behind a form of address are replaced, and
+    E-mail and IP addresses, card, account, phone and social-security numbers,
+    labelled secrets, access keys and names behind a form of address are replaced, and
     the same names where they stand alone in that document; all else in the text
     stays as it is. ``key`` decides the stand-ins. Null and
     empty texts stay so. Repeated rows get equal results; an existing column
@@ -264,5 +294,5 @@ def replace_private(docs: DataFrame, key: str, text: str = "text", doc_id: str =
     has = F.col("surrogates").isNotNull()
     return joined.select(
         *((F.when(has, new).otherwise(old).alias(c) if c == text else F.col("row")[c].alias(c)) for c in docs.columns),
-        F.when(has, F.size(matches)).otherwise(0).alias("n_replaced"),
+        F.when(has, F.size(F.filter(matches, _valid))).otherwise(0).alias("n_replaced"),
     )
