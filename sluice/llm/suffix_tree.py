@@ -1,45 +1,50 @@
-"""Score texts with a probabilistic suffix tree.
-
-Before each token the model looks at the letters just written. The tree holds
-letter contexts of up to ``DEPTH`` bytes; the longest one that ends the text so
-far is the state, and a state has its own distribution over the next token. A
-context is retained only if it is frequent and its distribution diverges from
-that of the next shorter one. Distributions are smoothed with their parent's,
-down to the root, which is the frequency of tokens in the corpus with room for
-unknown ones. A state lists the tokens that are frequent after it and gives all
-others what the parent gives them, scaled to the probability that is left.
-
-Rare words count as the class of their last letters when contexts are learnt, so
-a state also knows what kind of rare word to expect. Every list in the tree holds
-entries with at least ``MIN_SHARE`` of all tokens, which bounds its size.
+"""Score texts with a probabilistic suffix tree over tokens.
+
+A state of the tree is a context: the last tokens written, one or more of them.
+The longest context in the tree that ends the text so far says how likely each
+next token is. Contexts grow by whole tokens. One is tried if it was seen
+``LEAST_SEEN`` times and is retained both without its first and without its last
+token; it is retained if what follows it diverges from what follows the next
+shorter context. Growth ends where no longer context passes, so the corpus
+alone decides how long contexts get and how many there are.
+
+A context lists the tokens seen after it at least twice. All other tokens share
+the weight of what was seen once and of one more for each listed token, dealt out
+as the next shorter context would; the last in this chain is the frequency of
+tokens in the corpus, with room for unknown ones. In logarithms a text's
+probability is then a sum over its runs of tokens: each run in the tree adds what
+its last token gains as a listed one, and what is left to unlisted tokens after
+the run. So the tree is one Spark table of runs, named by 64-bit hashes, and
+scoring is a join with it. Tasks hold its most frequent runs, and bits that tell
+most runs that are not in it; both are bounded, and what they leave open is
+joined.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .bpe import portions
 from .common import col, stored, text_of
 
-DEPTH = 4
-MIN_SHARE, MIN_COUNT = 1e-6, 5
-#: Least divergence, in nats, of a retained context from its parent.
-DIVERGENCE = 0.01
-#: The parent's distribution counts as so many observations.
-PRIOR = 20.0
+#: Least occurrences of a context.
+LEAST_SEEN = 20
+#: Least divergence, in nats, of a retained context from the next shorter one.
+DIVERGENCE = 0.1
 #: Added to every token's count, as well as to that of unknown tokens.
 UNSEEN = 0.1
-#: Bits for the number of a symbol: a frequent token or a class of rare ones.
-SYMBOL_BITS = 22
-#: Tokens counted before a task passes its counts on.
-HELD_WORDS = 1_000_000
+#: Runs counted before a task passes its counts on.
+HELD_RUNS = 1 << 22
+#: Most bits that tell runs outside a table, and places for frequent runs.
+MOST_BITS, PLACES = 1 << 27, 1 << 20
+_TURN = 5
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -47,213 +52,225 @@ def tokens(text: bytes) -> list[bytes]:
     return [*text.lower().split(), b""]
 
 
-def word_counts(docs: DataFrame, text: str) -> DataFrame:
-    """``word`` and its number ``n`` in all texts."""
+def hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, text after text, and the number of tokens in each text."""
+    found = [np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) for words in (tokens(t.as_py()) for t in texts)]
+    return np.concatenate(found), np.array([len(f) for f in found])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter = Counter()
-        rows = lambda: pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "n"])
-        for batch in batches:
-            for t in batch.column(0):
-                seen.update(tokens(t.as_py()))
-                if len(seen) > HELD_WORDS:
-                    yield rows()
-                    seen.clear()
-        yield rows()
 
-    parts = docs.select(text_of(text).cast("binary")).mapInArrow(count, "word binary, n bigint")
-    return parts.groupBy("word").agg(F.sum("n").alias("n"))
+def extended(run: np.ndarray | Column, token: np.ndarray | Column) -> np.ndarray | Column:
+    """The name of a run with one more token at its end. The empty run is 0."""
+    if isinstance(run, Column):
+        return F.shiftleft(run, _TURN).bitwiseOR(F.shiftrightunsigned(run, 64 - _TURN)).bitwiseXOR(token)
+    return (run << np.uint64(_TURN) | run >> np.uint64(64 - _TURN)) ^ token
 
 
-@dataclass(frozen=True)
-class Reader:
-    """Turns a text into contexts and symbols."""
+def runs(hashes: np.ndarray, lengths: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length up to ``longest``: the places where a run of a text ends, its name, and its name without its last token."""
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    at, name = np.arange(len(hashes)), hashes
+    yield at, name, np.zeros_like(name)
+    for length in range(2, longest + 1):
+        # A run that ends one token earlier in the same text goes on here.
+        on = place[at] < lengths.repeat(lengths)[at] - 1
+        at, context = at[on] + 1, name[on]
+        name = extended(context, hashes[at])
+        yield at, name, context
 
-    symbols: dict[bytes, int]
 
-    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """For each token the ``DEPTH`` bytes before it, as a number whose low byte is the last one, and its symbol."""
-        get = self.symbols.get
-        found = np.fromiter((get(w) or get(b"\0" + w[-3:], 0) for w in words), np.int64, len(words))
-        text = np.frombuffer(b"\n" * DEPTH + b" " + b" ".join(words), np.uint8).astype(np.int64)
-        length = np.fromiter(map(len, words), np.int64, len(words))
-        start = np.cumsum(length + 1) - length + DEPTH
-        return sum(text[start - 2 - i] << (8 * i) for i in range(DEPTH)), found
+def marks(names: DataFrame) -> np.ndarray:
+    """Bits that are set for all runs of a table: eight for each, but at most ``MOST_BITS``."""
+    size = min(MOST_BITS, 1 << max(15, (8 * names.count()).bit_length()))
+    # Spark numbers the chunks of bits from 1, and bits from the value 1 on.
+    place = names.select((F.col("run").bitwiseAND(size - 1) + 1).alias("at"))
+    chunks = place.groupBy(F.bitmap_bucket_number("at").alias("chunk")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    found = np.zeros((size >> 15, 4096), np.uint8)
+    for r in chunks.collect():
+        found[r.chunk - 1] = np.frombuffer(r.bits, np.uint8)
+    return found.reshape(-1)
 
 
-@dataclass(frozen=True)
-class Level:
-    """Retained contexts of one length, sorted, and what follows them."""
+def marked(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
+    at = names & np.uint64(8 * len(bits) - 1)
+    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
-    contexts: np.ndarray
-    left_over: np.ndarray  # log10 of the factor on the parent's probability for tokens that are not listed
-    pairs: np.ndarray  # place of the context and symbol in one number, sorted
-    gain: np.ndarray  # log10 of probability by the root's
+
+def count_runs(texts: DataFrame, length: int, contexts: DataFrame | None = None) -> DataFrame:
+    """``context``, ``token`` and the number ``n`` of all runs of one length, which may include some outside ``contexts``."""
+    bits = texts.sparkSession.sparkContext.broadcast(None if contexts is None else marks(contexts))
+
+    def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        context, token = (np.concatenate(part) for part in zip(*held))
+        _, first, n = np.unique(extended(context, token), return_index=True, return_counts=True)
+        columns = [pa.array(part[first].view(np.int64)) for part in (context, token)]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["context", "token", "n"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in portions(batches, "text"):
+            hashes, lengths = hashed(batch.column("text"))
+            *_, (at, _, context) = runs(hashes, lengths, length)
+            if bits.value is not None:
+                tried = marked(bits.value, context)
+                at, context = at[tried], context[tried]
+            held.append((context, hashes[at]))
+            size += len(at)
+            if size > HELD_RUNS:
+                yield summed(held)
+                held, size = [], 0
+        if held:
+            yield summed(held)
+
+    counts = texts.mapInArrow(count, "context bigint, token bigint, n bigint")
+    return counts.groupBy("context", "token").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
 class Model:
-    words: DataFrame
+    """``tree`` has for each ``run`` its number ``n``, ``base`` (for single tokens: log10 of their
+    frequency by that of an unknown one, else 0) and ``gain``, what the run adds to a text's log10 probability."""
+
+    tree: DataFrame
     train_tokens: int
     distinct_tokens: int
-    reader: Reader
-    frequent: np.ndarray  # log10 probability at the root by symbol, for the frequent words, which come first
-    levels: list[Level]
-
-
-def _find(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of values in a sorted array, and whether they are there."""
-    at = np.minimum(np.searchsorted(sorted_values, values), max(0, len(sorted_values) - 1))
-    return at, sorted_values[at] == values if len(sorted_values) else np.zeros(len(values), bool)
-
-
-def gains(levels: list[Level], context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    """log10 of each token's probability after its context, by its probability at the root."""
-    total, open_ = np.zeros(len(context)), np.arange(len(context))
-    for depth in range(len(levels), 0, -1):
-        level = levels[depth - 1]
-        state, known = _find(level.contexts, context[open_] & ((1 << 8 * depth) - 1))
-        there, state = open_[known], state[known]
-        pair, listed = _find(level.pairs, state << SYMBOL_BITS | symbol[there])
-        total[there[listed]] += level.gain[pair[listed]]
-        total[there[~listed]] += level.left_over[state[~listed]]
-        done = np.zeros(len(context), bool)
-        done[there[listed]] = True
-        open_ = open_[~done[open_]]
-    return total
-
-
-def grow(depth: int, levels: list[Level], rows: dict[str, np.ndarray], root: np.ndarray) -> Level:
-    """Retain contexts of one more byte. ``rows``: frequent (context, symbol) pairs with counts ``n`` of ``total``."""
-    order = np.lexsort((rows["symbol"], rows["context"]))
-    context, symbol, n, total = (rows[k][order] for k in ("context", "symbol", "n", "total"))
-    parent = root[symbol] * 10 ** gains(levels, context, symbol)
-    p = (n + PRIOR * parent) / (total + PRIOR)
-    contexts, first, state = np.unique(context, return_index=True, return_inverse=True)
-    rest = np.maximum(1 - np.bincount(state, p), 1e-12) if len(p) else p
-    parent_rest = np.maximum(1 - np.bincount(state, parent), 1e-12) if len(p) else p
-    divergence = (np.bincount(state, p * np.log(p / parent)) if len(p) else p) + rest * np.log(rest / parent_rest)
-    kept = divergence >= DIVERGENCE
-    place = np.cumsum(kept) - 1
-    listed = kept[state]
-    return Level(
-        contexts[kept],
-        np.log10(rest / parent_rest)[kept],
-        place[state[listed]] << SYMBOL_BITS | symbol[listed],
-        np.log10(p / root[symbol])[listed],
+    longest: int
+
+
+def states(followed: DataFrame) -> DataFrame:
+    """The retained contexts, with the weight ``open`` of unlisted tokens and that of ``all``.
+
+    ``followed`` lists the tokens after each context with their number ``n``, the
+    context's own number ``seen``, and the probability ``shorter`` after the next
+    shorter context.
+    """
+    n, seen, listed, likely = (F.col(c) for c in ("n", "seen", "listed", "likely"))
+    sums = followed.groupBy("context").agg(
+        F.first("seen").alias("seen"),
+        F.sum("n").alias("listed"),
+        F.count(F.lit(1)).alias("tokens"),
+        F.sum("shorter").alias("likely"),
+        F.sum(n * F.log(n / F.col("shorter"))).alias("surprise"),
+    )
+    once = (seen - listed) / seen
+    of_once = F.when(listed < seen, once * F.log(once / F.greatest(1 - likely, F.lit(1e-12)))).otherwise(0.0)
+    divergence = (F.col("surprise") - listed * F.log(seen)) / seen + of_once
+    return sums.filter(divergence >= DIVERGENCE).select(
+        "context", (seen - listed + F.col("tokens")).alias("open"), (seen + F.col("tokens")).alias("all")
     )
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
     """Learn from all texts of ``docs``. Null counts as empty; an empty table gives a model without tokens."""
-    words = stored(word_counts(docs, text), "words")
+    texts = docs.select(text_of(text).cast("binary").alias("text"))
+    words = stored(count_runs(texts, 1).select(F.col("token").alias("run"), "n"), "words")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    least = max(MIN_COUNT, MIN_SHARE * size["n"])
-    common = words.filter(F.col("n") >= least).withColumn("members", F.lit(1))
-    endings = (
-        words.filter(F.col("n") < least)
-        .groupBy(F.concat(F.lit(b"\0"), F.expr("substring(word, -3, 3)")).alias("word"))
-        .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("members"))
-        .filter(F.col("n") >= least)
-    )
     total = size["n"] + UNSEEN * (size["v"] + 1)
-    symbols, root = {}, [1.0]
-    for table in (common, endings):
-        found = table.toArrow()
-        for w, n, members in zip(*(found[c].to_pylist() for c in ("word", "n", "members"))):
-            symbols[w] = len(root)
-            # Each word of a class has its own share for what was not seen.
-            root.append((n + members * UNSEEN) / total)
-        if table is common:
-            frequent = np.log10(root)
-    reader, root = Reader(symbols), np.array(root)
-    root[0] = max(1 - root[1:].sum(), 1e-12)
-
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [c << SYMBOL_BITS | s for c, s in (reader(tokens(t.as_py())) for t in batch.column(0))]
-            pair, n = np.unique(np.concatenate(found), return_counts=True) if found else (np.empty(0, np.int64),) * 2
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(pair >> SYMBOL_BITS), pa.array(pair & ((1 << SYMBOL_BITS) - 1)), pa.array(n)], ["context", "symbol", "n"]
-            )
-
-    schema = "context bigint, symbol bigint, n bigint"
-    counted = docs.select(text_of(text).cast("binary")).mapInArrow(pairs, schema)
-    levels: list[Level] = []
-    at_depth = []
-    # Each length is summed up from the next longer one.
-    for depth in range(DEPTH, 0, -1):
-        context = F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1)).alias("context")
-        counted = stored(counted.groupBy(context, "symbol").agg(F.sum("n").alias("n")), "contexts")
-        totals = counted.groupBy("context").agg(F.sum("n").alias("total")).filter(F.col("total") >= least)
-        at_depth.append(counted.filter((F.col("n") >= least) & (F.col("symbol") > 0)).join(totals, "context").toArrow())
-    for depth, found in enumerate(reversed(at_depth), 1):
-        levels.append(grow(depth, levels, {c: found[c].to_numpy() for c in found.column_names}, root))
-    return Model(words, size["n"], size["v"], reader, frequent, levels)
+    parts = [words.select("run", "n", F.log10((F.col("n") + UNSEEN) / UNSEEN).alias("base"), F.lit(0.0).alias("gain"))]
+    # Runs of the present length: without their first token (``rest``), and with the probability ``p`` of their last.
+    known = words.select("run", F.lit(0).cast("bigint").alias("rest"), "n", ((F.col("n") + UNSEEN) / total).alias("p"))
+    contexts = known.filter(F.col("n") >= LEAST_SEEN)
+    length = 1
+    while not contexts.isEmpty():
+        of_context = contexts.select(F.col("run").alias("context"), F.col("rest").alias("context_rest"), F.col("n").alias("seen"))
+        followed = (
+            count_runs(texts, length + 1, contexts)
+            .filter("n > 1")
+            .join(of_context, "context")
+            .withColumn("rest", extended(F.col("context_rest"), F.col("token")))
+            .join(known.select(F.col("run").alias("rest"), F.col("p").alias("shorter")), "rest")
+        )
+        followed = stored(followed.select("context", "token", "rest", "n", "seen", "shorter"), "followed")
+        retained = stored(states(followed), "contexts")
+        p = (F.col("n") + F.col("open") * F.col("shorter")) / F.col("all")
+        listed = followed.join(retained, "context").select(
+            extended(F.col("context"), F.col("token")).alias("run"),
+            "rest",
+            "n",
+            p.alias("p"),
+            F.log10(p * F.col("all") / (F.col("open") * F.col("shorter"))).alias("gain"),
+        )
+        known = stored(listed, "runs")
+        nothing = F.lit(0.0).alias("base")
+        parts.append(known.select("run", "n", nothing, "gain"))
+        parts.append(retained.select(F.col("context").alias("run"), F.lit(0).alias("n"), nothing, F.log10(F.col("open") / F.col("all")).alias("gain")))
+        contexts = known.filter(F.col("n") >= LEAST_SEEN).join(retained.select(F.col("context").alias("rest")), "rest", "left_semi")
+        length += 1
+    tree = parts[0]
+    for part in parts[1:]:
+        tree = tree.unionByName(part)
+    tree = tree.groupBy("run").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain"))
+    return Model(stored(tree, "tree"), size["n"], size["v"], length)
+
+
+def frequent_runs(tree: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Names, ``base`` and ``gain`` of the most frequent run for each of ``PLACES`` remainders."""
+    best = F.max_by(F.struct("run", "base", "gain"), F.struct("n", "run")).alias("best")
+    found = tree.groupBy(F.col("run").bitwiseAND(PLACES - 1).alias("place")).agg(best).select("best.*").toArrow()
+    run = found["run"].to_numpy().view(np.uint64)
+    place = run & np.uint64(PLACES - 1)
+    # No run with this name belongs in this place.
+    names = np.arange(1, PLACES + 1, dtype=np.uint64)
+    values = np.zeros((2, PLACES))
+    names[place] = run
+    values[:, place] = found["base"].to_numpy(), found["gain"].to_numpy()
+    return names, *values
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """The log10 probability of every text.
 
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in the
-    training texts), ``train_tokens``, ``base_score`` (by the root alone) and
-    ``score``. A null text counts as empty and has its end as only token.
-    Repeated rows each get their row; an empty table gives none.
-
-    Frequent words are looked up where a text is read. Only a text's other
-    words meet the table of all words in a join.
+    training texts), ``train_tokens``, ``base_score`` (by the frequency of tokens
+    alone) and ``score``. A null text counts as empty and has its end as only
+    token. Repeated rows each get their row; an empty table gives none.
     """
-    reader, frequent, levels = model.reader, model.frequent, model.levels
-    total = model.train_tokens + UNSEEN * (model.distinct_tokens + 1)
+    held = docs.sparkSession.sparkContext.broadcast((marks(model.tree), *frequent_runs(model.tree)))
+    longest = model.longest
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, names, base, gain = held.value
         for batch in portions(batches, "text"):
-            words, counts, contexts, symbols = [], [], [], []
-            for t in batch.column("text"):
-                found = tokens(t.as_py())
-                context, symbol = reader(found)
-                contexts.append(context)
-                symbols.append(symbol)
-                others = np.flatnonzero((symbol == 0) | (symbol >= len(frequent))).tolist()
-                rare = Counter([found[i] for i in others])
-                words.append(list(rare))
-                counts.append(list(rare.values()))
-            n = np.array([len(s) for s in symbols])
-            start, symbol = np.cumsum(n) - n, np.concatenate(symbols)
-            known = (symbol > 0) & (symbol < len(frequent))
-            in_text = lambda x: np.add.reduceat(x, start)
+            hashes, lengths = hashed(batch.column("text"))
+            text_no = np.repeat(np.arange(len(lengths)), lengths)
+            sums, others = np.zeros((3, len(lengths))), []
+            for at, run, _ in runs(hashes, lengths, longest):
+                place = run & np.uint64(len(names) - 1)
+                here = names[place] == run
+                place, of = place[here], text_no[at[here]]
+                for i, values in enumerate((base[place] > 0, base[place], gain[place])):
+                    sums[i] += np.bincount(of, values, len(lengths))
+                at, run = at[~here], run[~here]
+                maybe = marked(bits, run)
+                others.append((text_no[at[maybe]], run[maybe]))
+            of, run = (np.concatenate(part) for part in zip(*others))
+            ends = np.cumsum(np.bincount(of, minlength=len(lengths)))
+            run = pa.array(run[np.argsort(of, kind="stable")].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
-                    pa.array(n),
-                    pa.array(in_text(known.astype(np.int64))),
-                    pa.array(in_text(np.where(known, frequent[symbol * known], 0.0))),
-                    pa.array(in_text(gains(levels, np.concatenate(contexts), symbol))),
-                    pa.array(words, pa.list_(pa.binary())),
-                    pa.array(counts, pa.list_(pa.int64())),
+                    pa.array(lengths),
+                    *(pa.array(s) for s in sums),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), run),
                 ],
-                ["doc_id", "n_tokens", "known", "root", "gain", "words", "counts"],
+                ["doc_id", "n_tokens", "known", "base", "gain", "runs"],
             )
 
     rows = docs.select(col(doc_id).alias("doc_id"), text_of(text).cast("binary").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens bigint, known bigint, root double, gain double, words array<binary>, counts array<bigint>"
+    schema = f"doc_id {kind}, n_tokens bigint, known double, base double, gain double, runs array<bigint>"
     seen = stored(rows.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "tokens")
-    rare = seen.select("row", F.explode(F.arrays_zip("words", "counts")).alias("w")).select("row", "w.words", "w.counts")
-    of_rare = (
-        rare.join(model.words, F.col("words") == F.col("word"), "left")
-        .groupBy("row")
-        .agg(
-            F.sum(F.when(F.col("n").isNotNull(), F.col("counts")).otherwise(0)).alias("rare_known"),
-            F.sum(F.col("counts") * F.log10((F.coalesce("n", F.lit(0)) + UNSEEN) / total)).alias("rare_root"),
-        )
+    joined = seen.select("row", F.explode("runs").alias("run")).join(model.tree.select("run", "base", "gain"), "run")
+    joined = joined.groupBy("row").agg(
+        F.sum((F.col("base") > 0).cast("int")).alias("known_too"), F.sum("base").alias("base_too"), F.sum("gain").alias("gain_too")
     )
-    base: Column = F.col("root") + F.coalesce("rare_root", F.lit(0.0))
-    return seen.drop("words", "counts").join(of_rare, "row", "left").select(
+    both = lambda name: F.col(name) + F.coalesce(F.col(f"{name}_too"), F.lit(0))
+    unknown = UNSEEN / (model.train_tokens + UNSEEN * (model.distinct_tokens + 1))
+    base = F.col("n_tokens") * F.log10(F.lit(unknown)) + both("base")
+    return seen.drop("runs").join(joined, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+        both("known").cast("bigint").alias("n_known"),
         F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + both("gain")).alias("score"),
     )

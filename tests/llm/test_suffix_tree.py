@@ -1,8 +1,8 @@
 import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from sluice.llm import suffix_tree as st
@@ -11,10 +11,65 @@ SCHEMA = "doc_id bigint, text string, score string"
 
 
 def corpus(n=400, seed=6):
-    """Made-up texts in two languages that share no words."""
+    """Made-up texts in two languages that share no words, with set phrases and words that occur once."""
     rng = random.Random(seed)
-    languages = [[f"{a}{b}{end}" for a in "bdfgk" for b in "aeiou" for end in ends] for ends in (("na", "ra", "la"), ("st", "cht", "ng"))]
-    return [(i, " ".join(rng.choice(languages[i % 2]) for _ in range(rng.randint(1, 60))), "x") for i in range(n)]
+    languages = [[f"{a}{b}{end}" for a in "bdfgk" for b in "aeiou" for end in ends] for ends in (("na", "ra"), ("st", "cht"))]
+    phrases = ["in the long run", "in the short term", "at the long table", "ni the long way"]
+    texts = []
+    for i in range(n):
+        parts = [rng.choice(languages[i % 2]) if rng.random() < 0.8 else rng.choice(phrases) for _ in range(rng.randint(1, 40))]
+        texts.append((i, " ".join([*parts, f"once{i}"]), "x"))
+    return texts
+
+
+def split(text):
+    lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
+    return (*re.findall(r"[^\x20\x09-\x0D]+", lower), "")
+
+
+class Tree:
+    """The same tree, grown from counts of all runs in memory."""
+
+    def __init__(self, texts):
+        self.n = Counter()
+        for words in map(split, texts):
+            self.n.update(words[i:j] for i in range(len(words)) for j in range(i + 1, min(len(words), i + 8) + 1))
+        self.words = [run[0] for run in self.n if len(run) == 1]
+        self.tokens = sum(self.n[w,] for w in self.words)
+        after = defaultdict(dict)
+        for run, n in self.n.items():
+            after[run[:-1]][run[-1]] = n
+        self.contexts = {}
+        tried = [(w,) for w in self.words if self.n[w,] >= st.LEAST_SEEN]
+        while tried:
+            level = {}
+            for context in tried:
+                listed = {w: n for w, n in after[context].items() if n > 1}
+                if listed and self.divergence(context, listed) >= st.DIVERGENCE:
+                    level[context] = listed
+            self.contexts |= level
+            longer = [(*context, w) for context, listed in level.items() for w in listed]
+            tried = [run for run in longer if self.n[run] >= st.LEAST_SEEN and run[1:] in level]
+
+    def divergence(self, context, listed):
+        seen = self.n[context]
+        shorter = {w: self.p(context[1:], w) for w in listed}
+        once = 1 - sum(listed.values()) / seen
+        total = sum(n / seen * math.log(n / seen / shorter[w]) for w, n in listed.items())
+        return total + (once * math.log(once / (1 - sum(shorter.values()))) if once > 1e-12 else 0)
+
+    def p(self, before, word):
+        while before and before not in self.contexts:
+            before = before[1:]
+        if not before:
+            return (self.n[word,] + 0.1) / (self.tokens + 0.1 * (len(self.words) + 1))
+        listed = self.contexts[before]
+        left = self.n[before] - sum(listed.values()) + len(listed)
+        return (listed.get(word, 0) + left * self.p(before[1:], word)) / (self.n[before] + len(listed))
+
+    def score(self, text):
+        words = split(text)
+        return sum(math.log10(self.p(words[max(0, i - 7) : i], w)) for i, w in enumerate(words))
 
 
 @pytest.fixture(scope="module")
@@ -22,64 +77,50 @@ def model(spark):
     return st.train(spark.createDataFrame(corpus()[:300], SCHEMA))
 
 
-def split(text):
-    lower = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "")
-    return [w.encode() for w in lower.split()] + [b""]
+@pytest.fixture(scope="module")
+def tree():
+    return Tree([r[1] for r in corpus()[:300]])
+
 
+ODD = [(None, None, "x"), (7, "", "x"), (7, "", "x"), (8, "NEW Bana\x0bin THE long\trun", "x"), (9, "bana " * 50_000, "x"), (10, "Ä\u00a0once3 once3", "x")]
 
-def test_base_score_matches_brute_force(spark, model):
-    counts = Counter(w for r in corpus()[:300] for w in split(r[1]))
-    total = counts.total()
-    rows = corpus()[300:] + [(None, None, "x"), (7, "", "x"), (7, "", "x"), (8, "NEW Bana words bana", "x"), (9, "bana " * 50_000, "x")]
-    got = sorted(st.score(spark.createDataFrame(rows, SCHEMA), model).collect(), key=str)
-    assert len(got) == len(rows)
+
+@pytest.mark.parametrize("places", [st.PLACES, 16])
+def test_scores_match_a_tree_in_memory(spark, model, tree, monkeypatch, places):
+    """Also where tasks hold only few frequent runs, so that most are joined."""
+    monkeypatch.setattr(st, "PLACES", places)
+    rows = corpus()[250:] + ODD
+    got = st.score(spark.createDataFrame(rows, SCHEMA), model).collect()
     want = []
     for i, text, _ in rows:
         words = split(text)
-        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in words)
-        want.append((str(i), len(words), sum(w in counts for w in words), total, pytest.approx(base)))
-    key = lambda r: (r[0], r[1])
-    assert sorted(((str(r.doc_id), *r[1:5]) for r in got), key=key) == sorted(want, key=key)
+        base = sum(math.log10(tree.p((), w)) for w in words)
+        full = tree.score(text)
+        want.append((str(i), len(words), sum((w,) in tree.n for w in words), tree.tokens, pytest.approx(base), pytest.approx(full)))
+    key = lambda r: r[:2]
+    assert sorted(((str(r.doc_id), *r[1:]) for r in got), key=key) == sorted(want, key=key)
+
+
+def test_contexts_grow_past_one_token_and_share_one_whole(model, tree):
+    assert max(map(len, tree.contexts)) >= 2 and model.longest >= 3
+    for context in tree.contexts:
+        assert sum(tree.p(context, w) for w in [*tree.words, "unknown"]) == pytest.approx(1, abs=1e-9)
 
 
 def test_contexts_help_on_unseen_texts(spark, model):
     got = st.score(spark.createDataFrame(corpus()[300:], SCHEMA), model).collect()
-    gain = sum(r.score - r.base_score for r in got) / sum(r.n_tokens for r in got)
     # Knowing the language halves the choice of words.
-    assert gain > 0.2
-    assert sum(len(x.contexts) for x in model.levels) > 0
-
-
-def test_distributions_sum_to_one(model):
-    ids = np.array([0, *model.reader.symbols.values()])
-    weights = np.zeros(len(ids))
-    # In this corpus all words are frequent.
-    assert len(model.frequent) == len(ids)
-    weights[1:] = 10 ** model.frequent[1:]
-    weights[0] = 1 - weights.sum()
-    for level in model.levels:
-        for context in level.contexts[:20]:
-            p = weights * 10 ** st.gains(model.levels, np.full(len(ids), context), ids)
-            assert p.sum() == pytest.approx(1, abs=1e-6)
-
-
-def test_known_words_share_one_whole_when_some_are_rare(spark):
-    texts = [f"the big {w} ran home" for w in ("dog", "cat") for _ in range(60)]
-    texts += [f"the odd {a}{b}tion ended" for a in "abcdefgh" for b in "klmnop"] + [f"zz{i}" for i in range(9)]
-    model = st.train(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], SCHEMA))
-    words = model.words.collect()
-    total = model.train_tokens + st.UNSEEN * (model.distinct_tokens + 1)
-    share = np.array([(r.n + st.UNSEEN) / total for r in words] + [st.UNSEEN / total])
-    symbols = np.array([*(model.reader([bytes(r.word)])[1][0] for r in words), 0])
-    assert (symbols >= len(model.frequent)).sum() >= 48 and any(len(level.contexts) for level in model.levels)
-    for level in model.levels:
-        for context in level.contexts:
-            after = share * 10 ** st.gains(model.levels, np.full(len(symbols), context), symbols)
-            assert after.sum() == pytest.approx(1, abs=1e-6)
+    assert sum(r.score - r.base_score for r in got) / sum(r.n_tokens for r in got) > 0.2
+
+
+def test_retained_contexts_stay_when_the_corpus_grows(tree):
+    larger = Tree([r[1] for r in corpus()[:300]] * 10)
+    assert set(tree.contexts) <= set(larger.contexts)
 
 
 def test_empty_training_table(spark):
     docs = spark.createDataFrame([(1, "some text", "x")], SCHEMA)
     got = st.score(docs, st.train(docs.limit(0))).first()
-    assert (got.n_tokens, got.n_known, got.train_tokens, got.base_score, got.score) == (3, 0, 0, 0.0, 0.0)
+    assert (got.n_tokens, got.n_known, got.train_tokens) == (3, 0, 0)
+    assert got.base_score == got.score == pytest.approx(0)
     assert st.score(docs.limit(0), st.train(docs)).count() == 0
