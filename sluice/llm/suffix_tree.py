@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -95,13 +96,20 @@ def marked(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_runs(texts: DataFrame, length: int, contexts: DataFrame | None = None) -> DataFrame:
-    """``context``, ``token`` and the number ``n`` of all runs of one length, which may include some outside ``contexts``."""
-    bits = texts.sparkSession.sparkContext.broadcast(None if contexts is None else marks(contexts))
+def count_runs(texts: DataFrame, length: int, contexts: DataFrame | None = None, repeated: DataFrame | None = None) -> DataFrame:
+    """``context``, ``token`` and the number ``n`` of runs of one length.
+
+    Runs that don't follow on one of ``contexts`` are left out where bits tell them.
+    So are those that are not in ``repeated`` without their first token, as they occur once.
+    """
+    bits = texts.sparkSession.sparkContext.broadcast(None if contexts is None else (marks(contexts), marks(repeated)))
 
     def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         context, token = (np.concatenate(part) for part in zip(*held))
         _, first, n = np.unique(extended(context, token), return_index=True, return_counts=True)
+        # Rows of one context side by side take less room in the shuffle.
+        order = np.argsort(context[first])
+        first, n = first[order], n[order]
         columns = [pa.array(part[first].view(np.int64)) for part in (context, token)]
         return pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["context", "token", "n"])
 
@@ -109,9 +117,12 @@ def count_runs(texts: DataFrame, length: int, contexts: DataFrame | None = None)
         held, size = [], 0
         for batch in portions(batches, "text"):
             hashes, lengths = hashed(batch.column("text"))
-            *_, (at, _, context) = runs(hashes, lengths, length)
+            shorter = np.zeros_like(hashes)
+            for at, name, context in runs(hashes, lengths, length):
+                rest = shorter[at]
+                shorter[at] = name
             if bits.value is not None:
-                tried = marked(bits.value, context)
+                tried = marked(bits.value[0], context) & marked(bits.value[1], rest)
                 at, context = at[tried], context[tried]
             held.append((context, hashes[at]))
             size += len(at)
@@ -165,40 +176,42 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     words = stored(count_runs(texts, 1).select(F.col("token").alias("run"), "n"), "words")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     total = size["n"] + UNSEEN * (size["v"] + 1)
-    parts = [words.select("run", "n", F.log10((F.col("n") + UNSEEN) / UNSEEN).alias("base"), F.lit(0.0).alias("gain"))]
     # Runs of the present length: without their first token (``rest``), and with the probability ``p`` of their last.
-    known = words.select("run", F.lit(0).cast("bigint").alias("rest"), "n", ((F.col("n") + UNSEEN) / total).alias("p"))
+    known = words.select(
+        "run",
+        F.lit(0).cast("bigint").alias("rest"),
+        "n",
+        ((F.col("n") + UNSEEN) / total).alias("p"),
+        F.log10((F.col("n") + UNSEEN) / UNSEEN).alias("base"),
+        F.lit(0.0).alias("gain"),
+    )
     contexts = known.filter(F.col("n") >= LEAST_SEEN)
-    length = 1
+    parts, length = [], 1
     while not contexts.isEmpty():
         of_context = contexts.select(F.col("run").alias("context"), F.col("rest").alias("context_rest"), F.col("n").alias("seen"))
         followed = (
-            count_runs(texts, length + 1, contexts)
+            count_runs(texts, length + 1, contexts, known.filter("n > 1"))
             .filter("n > 1")
             .join(of_context, "context")
             .withColumn("rest", extended(F.col("context_rest"), F.col("token")))
             .join(known.select(F.col("run").alias("rest"), F.col("p").alias("shorter")), "rest")
         )
-        followed = stored(followed.select("context", "token", "rest", "n", "seen", "shorter"), "followed")
+        followed = stored(followed.select("context", "token", "context_rest", "n", "seen", "shorter"), "followed")
         retained = stored(states(followed), "contexts")
+        left = retained.select(F.col("context").alias("run"), F.log10(F.col("open") / F.col("all")).alias("left"))
+        parts.append(known.join(left, "run", "left").withColumn("gain", F.col("gain") + F.coalesce("left", F.lit(0.0))))
         p = (F.col("n") + F.col("open") * F.col("shorter")) / F.col("all")
-        listed = followed.join(retained, "context").select(
+        known = followed.join(retained, "context").select(
             extended(F.col("context"), F.col("token")).alias("run"),
-            "rest",
+            extended(F.col("context_rest"), F.col("token")).alias("rest"),
             "n",
             p.alias("p"),
+            F.lit(0.0).alias("base"),
             F.log10(p * F.col("all") / (F.col("open") * F.col("shorter"))).alias("gain"),
         )
-        known = stored(listed, "runs")
-        nothing = F.lit(0.0).alias("base")
-        parts.append(known.select("run", "n", nothing, "gain"))
-        parts.append(retained.select(F.col("context").alias("run"), F.lit(0).alias("n"), nothing, F.log10(F.col("open") / F.col("all")).alias("gain")))
         contexts = known.filter(F.col("n") >= LEAST_SEEN).join(retained.select(F.col("context").alias("rest")), "rest", "left_semi")
         length += 1
-    tree = parts[0]
-    for part in parts[1:]:
-        tree = tree.unionByName(part)
-    tree = tree.groupBy("run").agg(F.max("n").alias("n"), F.max("base").alias("base"), F.sum("gain").alias("gain"))
+    tree = reduce(DataFrame.unionByName, [part.select("run", "n", "base", "gain") for part in [*parts, known]])
     return Model(stored(tree, "tree"), size["n"], size["v"], length)
 
 
