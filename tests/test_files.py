@@ -53,6 +53,16 @@ def test_job_single_file_and_existing_target(spark, tmp):
     assert sorted(os.listdir(f"{tmp}/tgt")) == before
 
 
+def test_large_csv_targets_are_cut_into_files_of_bounded_length(spark, tmp, monkeypatch):
+    monkeypatch.setattr("sluice.sinks.files.CSV_ROWS_PER_FILE", 10)
+    rows = spark.range(95).coalesce(1)
+    count = lambda path: sum(f.startswith("part-") for f in os.listdir(path))
+    assert write_files(rows, f"{tmp}/cut", "csv") == 95 and count(f"{tmp}/cut") == 10
+    assert sorted(r.id for r in read_csv(spark, f"{tmp}/cut", "id bigint").collect()) == list(range(95))
+    assert write_files(rows, f"{tmp}/one", "csv", single_file=True) == 95 and count(f"{tmp}/one") == 1
+    assert write_files(rows, f"{tmp}/own", "csv", options={"maxRecordsPerFile": 50}) == 95 and count(f"{tmp}/own") == 2
+
+
 def test_unknown_target_format_fails_before_reading(spark, tmp):
     from sluice.plans.spec import SpecError
 
