@@ -29,9 +29,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.functions.storage import shuffles_released
+
 from .bpe import portions
 from .common import col, stored, text_of
 
@@ -42,21 +44,51 @@ DIVERGENCE = 0.1
 #: Added to every token's count, as well as to that of unknown tokens.
 UNSEEN = 0.1
 #: Runs counted before a task passes its counts on.
-HELD_RUNS = 1 << 22
-#: Most bits that tell runs outside a table, and places for frequent runs.
-MOST_BITS, PLACES = 1 << 27, 1 << 20
+HELD_RUNS = 1 << 20
+#: Most bits that tell runs outside a table, and most rows of frequent runs that a task holds.
+MOST_BITS, PLACES = 1 << 27, 1 << 21
+#: Portions in which documents are joined with rare runs, so that less is on disk at a time.
+PORTIONS = 3
 _TURN = 5
+_WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+_LONG_WORD = 1 << 10
+_END = np.uint64(0x9E3779B97F4A7C15)
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Lower-case words between ASCII white space, then the end of the text as an empty token."""
-    return [*text.lower().split(), b""]
+def mixed(x: np.ndarray) -> np.ndarray:
+    """A one-to-one scrambling of 64-bit numbers."""
+    x = (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
 
 
 def hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all tokens, text after text, and the number of tokens in each text."""
-    found = [np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)) for words in (tokens(t.as_py()) for t in texts)]
-    return np.concatenate(found), np.array([len(f) for f in found])
+    """The hashes of all tokens, text after text, and the number of tokens in each text.
+
+    Tokens are lower-case words between ASCII white space, then the end of the text.
+    """
+    parts = texts.to_pylist()
+    joined = b"\n".join([b"", *parts, bytes(8)]).lower()
+    data = np.frombuffer(joined, np.uint8)[:-8]
+    white = _WHITE[data]
+    starts, ends = (np.flatnonzero(white[1:] != white[:-1]) + 1).reshape(-1, 2).T
+    size = ends - starts
+    # Words are read eight bytes at a time, all words at once.
+    eights = np.ndarray(len(data), "<u8", joined, strides=(1,))
+    words = mixed(size.astype(np.uint64))
+    going, at = np.flatnonzero(size <= _LONG_WORD), 0
+    while len(going):
+        rest = np.minimum(size[going] - at, 8)
+        words[going] = mixed(words[going] ^ eights[starts[going] + at] & _FIRST_BYTES[rest])
+        at += 8
+        going = going[size[going] > at]
+    for i in np.flatnonzero(size > _LONG_WORD):
+        words[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]])
+    text_ends = np.cumsum([len(part) + 1 for part in parts])
+    text_no = np.searchsorted(text_ends, starts, "right")
+    found = np.full(len(words) + len(parts), _END)
+    found[np.arange(len(words)) + text_no] = words
+    return found, np.bincount(text_no, minlength=len(parts)) + 1
 
 
 def extended(run: np.ndarray | Column, token: np.ndarray | Column) -> np.ndarray | Column:
@@ -66,17 +98,27 @@ def extended(run: np.ndarray | Column, token: np.ndarray | Column) -> np.ndarray
     return (run << np.uint64(_TURN) | run >> np.uint64(64 - _TURN)) ^ token
 
 
-def runs(hashes: np.ndarray, lengths: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length up to ``longest``: the places where a run of a text ends, its name, and its name without its last token."""
-    place = np.arange(len(hashes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at, name = np.arange(len(hashes)), hashes
-    yield at, name, np.zeros_like(name)
-    for length in range(2, longest + 1):
-        # A run that ends one token earlier in the same text goes on here.
-        on = place[at] < lengths.repeat(lengths)[at] - 1
-        at, context = at[on] + 1, name[on]
-        name = extended(context, hashes[at])
-        yield at, name, context
+def runs(hashes: np.ndarray, lengths: np.ndarray, bits: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length the places where a run ends that may be in the tree, and the names of runs by place.
+
+    ``bits`` has the marks of all runs of each length. A run in the tree is also
+    there without its first and without its last token, so only those are tried.
+    """
+    at, names = np.arange(len(hashes)), hashes.copy()
+    for length, of_length in enumerate(bits):
+        if length:
+            at = followers(at, at, lengths)
+            names[at] = extended(names[at - 1], hashes[at])
+        at = at[marked(of_length, names[at])]
+        yield at, names
+
+
+def followers(at: np.ndarray, after: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Those of the places ``at`` that come right after one of ``after`` in the same text."""
+    follows = np.zeros(lengths.sum() + 1, bool)
+    follows[after + 1] = True
+    follows[np.cumsum(lengths)] = False
+    return at[follows[at]]
 
 
 def marks(names: DataFrame) -> np.ndarray:
@@ -96,35 +138,38 @@ def marked(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_runs(texts: DataFrame, length: int, contexts: DataFrame | None = None, repeated: DataFrame | None = None) -> DataFrame:
-    """``context``, ``token`` and the number ``n`` of runs of one length.
+def count_runs(texts: DataFrame, bits: list[np.ndarray], contexts: np.ndarray | None = None) -> DataFrame:
+    """The number ``n`` of each run that is one token longer than the runs ``bits`` has marks of.
 
-    Runs that don't follow on one of ``contexts`` are left out where bits tell them.
-    So are those that are not in ``repeated`` without their first token, as they occur once.
+    ``context`` is the run without its last token and ``rest`` without its first;
+    ``inner`` is what the last token changes into ``rest``, 0 for two tokens. Left
+    out are runs where marks tell that ``context`` is none of ``contexts``, or that
+    ``rest`` occurs once. Without ``bits``, single tokens are counted as ``rest``.
     """
-    bits = texts.sparkSession.sparkContext.broadcast(None if contexts is None else (marks(contexts), marks(repeated)))
+    held_bits = texts.sparkSession.sparkContext.broadcast((bits, contexts))
 
-    def summed(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        context, token = (np.concatenate(part) for part in zip(*held))
-        _, first, n = np.unique(extended(context, token), return_index=True, return_counts=True)
+    def summed(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        context, rest, inner = (np.concatenate(part) for part in zip(*held))
+        _, first, n = np.unique(extended(context, rest ^ inner), return_index=True, return_counts=True)
         # Rows of one context side by side take less room in the shuffle.
         order = np.argsort(context[first])
         first, n = first[order], n[order]
-        columns = [pa.array(part[first].view(np.int64)) for part in (context, token)]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["context", "token", "n"])
+        columns = [pa.array(part[first].view(np.int64)) for part in (context, rest, inner)]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["context", "rest", "inner", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, contexts = held_bits.value
         held, size = [], 0
         for batch in portions(batches, "text"):
             hashes, lengths = hashed(batch.column("text"))
-            shorter = np.zeros_like(hashes)
-            for at, name, context in runs(hashes, lengths, length):
-                rest = shorter[at]
-                shorter[at] = name
-            if bits.value is not None:
-                tried = marked(bits.value[0], context) & marked(bits.value[1], rest)
-                at, context = at[tried], context[tried]
-            held.append((context, hashes[at]))
+            at, names, context = np.arange(len(hashes)), hashes, np.zeros_like(hashes)
+            if bits:
+                for at, names in runs(hashes, lengths, bits):
+                    pass
+                at = followers(at, at, lengths)
+                at = at[marked(contexts, names[at - 1])]
+                context = names[at - 1]
+            held.append((context, names[at], names[at] ^ hashes[at]))
             size += len(at)
             if size > HELD_RUNS:
                 yield summed(held)
@@ -132,101 +177,108 @@ def count_runs(texts: DataFrame, length: int, contexts: DataFrame | None = None,
         if held:
             yield summed(held)
 
-    counts = texts.mapInArrow(count, "context bigint, token bigint, n bigint")
-    return counts.groupBy("context", "token").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(count, "context bigint, rest bigint, inner bigint, n bigint")
+    return counts.repartition("rest").groupBy("rest", "context", "inner").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
 class Model:
-    """``tree`` has for each ``run`` its number ``n``, ``base`` (for single tokens: log10 of their
-    frequency by that of an unknown one, else 0) and ``gain``, what the run adds to a text's log10 probability."""
+    """``tree`` has for a ``run`` its number ``n``, ``base`` (for single tokens: log10 of their frequency
+    by that of an unknown one, else 0) and ``gain``, what the run adds to a text's log10 probability.
+    A run that is a context has a second row, which adds to the first. ``bits`` marks the runs of each length."""
 
     tree: DataFrame
     train_tokens: int
     distinct_tokens: int
-    longest: int
+    bits: list[np.ndarray]
+
+    @property
+    def longest(self) -> int:
+        return len(self.bits)
 
 
 def states(followed: DataFrame) -> DataFrame:
-    """The retained contexts, with the weight ``open`` of unlisted tokens and that of ``all``.
+    """The rows of retained contexts, with the weight ``open`` of unlisted tokens and that of ``all``.
 
     ``followed`` lists the tokens after each context with their number ``n``, the
     context's own number ``seen``, and the probability ``shorter`` after the next
     shorter context.
     """
     n, seen, listed, likely = (F.col(c) for c in ("n", "seen", "listed", "likely"))
-    sums = followed.groupBy("context").agg(
-        F.first("seen").alias("seen"),
-        F.sum("n").alias("listed"),
-        F.count(F.lit(1)).alias("tokens"),
-        F.sum("shorter").alias("likely"),
-        F.sum(n * F.log(n / F.col("shorter"))).alias("surprise"),
-    )
+    of_context = Window.partitionBy("context")
+    sums = {
+        "listed": F.sum("n"),
+        "tokens": F.count(F.lit(1)),
+        "likely": F.sum("shorter"),
+        "surprise": F.sum(n * F.log(n / F.col("shorter"))),
+    }
     once = (seen - listed) / seen
     of_once = F.when(listed < seen, once * F.log(once / F.greatest(1 - likely, F.lit(1e-12)))).otherwise(0.0)
     divergence = (F.col("surprise") - listed * F.log(seen)) / seen + of_once
-    return sums.filter(divergence >= DIVERGENCE).select(
-        "context", (seen - listed + F.col("tokens")).alias("open"), (seen + F.col("tokens")).alias("all")
+    return (
+        followed.withColumns({name: total.over(of_context) for name, total in sums.items()})
+        .filter(divergence >= DIVERGENCE)
+        .withColumns({"open": seen - listed + F.col("tokens"), "all": seen + F.col("tokens")})
+        .drop(*sums)
     )
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
     """Learn from all texts of ``docs``. Null counts as empty; an empty table gives a model without tokens."""
-    texts = docs.select(text_of(text).cast("binary").alias("text"))
-    words = stored(count_runs(texts, 1).select(F.col("token").alias("run"), "n"), "words")
+    with shuffles_released(docs.sparkSession):
+        return grown(docs.select(text_of(text).cast("binary").alias("text")))
+
+
+def grown(texts: DataFrame) -> Model:
+    """The tree of a table of texts, one length of runs after the other."""
+    words = stored(count_runs(texts, []).select(F.col("rest").alias("run"), "n"), "words")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     total = size["n"] + UNSEEN * (size["v"] + 1)
-    # Runs of the present length: without their first token (``rest``), and with the probability ``p`` of their last.
-    known = words.select(
-        "run",
-        F.lit(0).cast("bigint").alias("rest"),
-        "n",
-        ((F.col("n") + UNSEEN) / total).alias("p"),
-        F.log10((F.col("n") + UNSEEN) / UNSEEN).alias("base"),
-        F.lit(0.0).alias("gain"),
-    )
-    contexts = known.filter(F.col("n") >= LEAST_SEEN)
-    parts, length = [], 1
-    while not contexts.isEmpty():
-        of_context = contexts.select(F.col("run").alias("context"), F.col("rest").alias("context_rest"), F.col("n").alias("seen"))
+    n, unlisted = F.col("n"), F.col("open") * F.col("shorter")
+    parts = [words.select("run", "n", F.log10((n + UNSEEN) / UNSEEN).alias("base"), F.lit(0.0).alias("gain"))]
+    # Runs of the present length with the probability ``p`` of their last token, and those of them tried as contexts.
+    known = words.filter("n > 1").select("run", ((n + UNSEEN) / total).alias("p"))
+    tried = words.filter(n >= LEAST_SEEN)
+    bits, repeated = [marks(words)], [marks(known)]
+    while not tried.isEmpty():
         followed = (
-            count_runs(texts, length + 1, contexts, known.filter("n > 1"))
+            count_runs(texts, repeated, marks(tried))
             .filter("n > 1")
-            .join(of_context, "context")
-            .withColumn("rest", extended(F.col("context_rest"), F.col("token")))
             .join(known.select(F.col("run").alias("rest"), F.col("p").alias("shorter")), "rest")
+            .join(tried.select(F.col("run").alias("context"), F.col("n").alias("seen")), "context")
         )
-        followed = stored(followed.select("context", "token", "context_rest", "n", "seen", "shorter"), "followed")
-        retained = stored(states(followed), "contexts")
-        left = retained.select(F.col("context").alias("run"), F.log10(F.col("open") / F.col("all")).alias("left"))
-        parts.append(known.join(left, "run", "left").withColumn("gain", F.col("gain") + F.coalesce("left", F.lit(0.0))))
-        p = (F.col("n") + F.col("open") * F.col("shorter")) / F.col("all")
-        known = followed.join(retained, "context").select(
-            extended(F.col("context"), F.col("token")).alias("run"),
-            extended(F.col("context_rest"), F.col("token")).alias("rest"),
+        # Only runs that may be tried as contexts need ``rest`` again.
+        level = states(followed).select(
+            "context",
+            "seen",
+            "open",
+            "all",
+            extended(F.col("context"), F.col("rest").bitwiseXOR(F.col("inner"))).alias("run"),
+            F.when(n >= LEAST_SEEN, F.col("rest")).alias("rest"),
             "n",
-            p.alias("p"),
-            F.lit(0.0).alias("base"),
-            F.log10(p * F.col("all") / (F.col("open") * F.col("shorter"))).alias("gain"),
+            "shorter",
         )
-        contexts = known.filter(F.col("n") >= LEAST_SEEN).join(retained.select(F.col("context").alias("rest")), "rest", "left_semi")
-        length += 1
-    tree = reduce(DataFrame.unionByName, [part.select("run", "n", "base", "gain") for part in [*parts, known]])
-    return Model(stored(tree, "tree"), size["n"], size["v"], length)
-
-
-def frequent_runs(tree: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Names, ``base`` and ``gain`` of the most frequent run for each of ``PLACES`` remainders."""
-    best = F.max_by(F.struct("run", "base", "gain"), F.struct("n", "run")).alias("best")
-    found = tree.groupBy(F.col("run").bitwiseAND(PLACES - 1).alias("place")).agg(best).select("best.*").toArrow()
-    run = found["run"].to_numpy().view(np.uint64)
-    place = run & np.uint64(PLACES - 1)
-    # No run with this name belongs in this place.
-    names = np.arange(1, PLACES + 1, dtype=np.uint64)
-    values = np.zeros((2, PLACES))
-    names[place] = run
-    values[:, place] = found["base"].to_numpy(), found["gain"].to_numpy()
-    return names, *values
+        level = stored(level, "runs")
+        retained = level.groupBy("context").agg(*(F.first(c).alias(c) for c in ("seen", "open", "all")))
+        retained = stored(retained, "contexts")
+        no_base = F.lit(0.0).alias("base")
+        parts.append(retained.select(F.col("context").alias("run"), F.col("seen").alias("n"), no_base, F.log10(F.col("open") / F.col("all")).alias("gain")))
+        parts.append(level.select("run", "n", no_base, F.log10((n + unlisted) / unlisted).alias("gain")))
+        known = level.select("run", ((n + unlisted) / F.col("all")).alias("p"))
+        tried = level.filter(n >= LEAST_SEEN).join(retained.select(F.col("context").alias("rest")), "rest", "left_semi")
+        tried = stored(tried.select("run", "n"), "tried")
+        bits.append(marks(known))
+        repeated.append(bits[-1])
+    return Model(reduce(DataFrame.unionByName, parts), size["n"], size["v"], bits)
+
+
+def frequent_runs(tree: DataFrame) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
+    """The least ``n`` that at most ``PLACES`` rows reach, their runs in order, and ``base`` and ``gain`` of each run."""
+    rows = tree.groupBy("n").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("n")).toArrow()
+    reach = int(np.searchsorted(np.cumsum(rows["rows"].to_numpy()), PLACES, "right"))
+    least = rows["n"][reach].as_py() + 1 if reach < len(rows) else 0
+    found = tree.filter(F.col("n") >= least).groupBy("run").agg(F.sum("base").alias("base"), F.sum("gain").alias("gain"))
+    return least, *(column.to_numpy() for column in found.orderBy("run").toArrow().columns)
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -237,8 +289,14 @@ def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_
     alone) and ``score``. A null text counts as empty and has its end as only
     token. Repeated rows each get their row; an empty table gives none.
     """
-    held = docs.sparkSession.sparkContext.broadcast((marks(model.tree), *frequent_runs(model.tree)))
-    longest = model.longest
+    with shuffles_released(docs.sparkSession):
+        return scored(docs.select(col(doc_id).alias("doc_id"), text_of(text).cast("binary").alias("text")), model)
+
+
+def scored(rows: DataFrame, model: Model) -> DataFrame:
+    """The scores of a table with ``doc_id`` and ``text``."""
+    least, *frequent = frequent_runs(model.tree)
+    held = rows.sparkSession.sparkContext.broadcast((model.bits, *frequent))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, names, base, gain = held.value
@@ -246,18 +304,17 @@ def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_
             hashes, lengths = hashed(batch.column("text"))
             text_no = np.repeat(np.arange(len(lengths)), lengths)
             sums, others = np.zeros((3, len(lengths))), []
-            for at, run, _ in runs(hashes, lengths, longest):
-                place = run & np.uint64(len(names) - 1)
-                here = names[place] == run
+            for at, of_place in runs(hashes, lengths, bits):
+                run = of_place[at].view(np.int64)
+                place = np.searchsorted(names[:-1], run)
+                here = names[place] == run if len(names) else np.zeros(len(run), bool)
                 place, of = place[here], text_no[at[here]]
                 for i, values in enumerate((base[place] > 0, base[place], gain[place])):
                     sums[i] += np.bincount(of, values, len(lengths))
-                at, run = at[~here], run[~here]
-                maybe = marked(bits, run)
-                others.append((text_no[at[maybe]], run[maybe]))
+                others.append((text_no[at[~here]], run[~here]))
             of, run = (np.concatenate(part) for part in zip(*others))
             ends = np.cumsum(np.bincount(of, minlength=len(lengths)))
-            run = pa.array(run[np.argsort(of, kind="stable")].view(np.int64))
+            run = pa.array(run[np.argsort(of, kind="stable")])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -268,14 +325,16 @@ def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_
                 ["doc_id", "n_tokens", "known", "base", "gain", "runs"],
             )
 
-    rows = docs.select(col(doc_id).alias("doc_id"), text_of(text).cast("binary").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens bigint, known double, base double, gain double, runs array<bigint>"
     seen = stored(rows.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "tokens")
-    joined = seen.select("row", F.explode("runs").alias("run")).join(model.tree.select("run", "base", "gain"), "run")
-    joined = joined.groupBy("row").agg(
-        F.sum((F.col("base") > 0).cast("int")).alias("known_too"), F.sum("base").alias("base_too"), F.sum("gain").alias("gain_too")
-    )
+    rare = model.tree.filter(F.col("n") < least).select("run", "base", "gain")
+    sums = {"known_too": F.sum((F.col("base") > 0).cast("int")), "base_too": F.sum("base"), "gain_too": F.sum("gain")}
+    joined = []
+    for portion in range(PORTIONS):
+        looked_up = seen.filter(F.col("row") % PORTIONS == portion).select("row", F.explode("runs").alias("run")).join(rare, "run")
+        joined.append(stored(looked_up.groupBy("row").agg(*(total.alias(name) for name, total in sums.items())), "sums"))
+    joined = reduce(DataFrame.unionByName, joined)
     both = lambda name: F.col(name) + F.coalesce(F.col(f"{name}_too"), F.lit(0))
     unknown = UNSEEN / (model.train_tokens + UNSEEN * (model.distinct_tokens + 1))
     base = F.col("n_tokens") * F.log10(F.lit(unknown)) + both("base")

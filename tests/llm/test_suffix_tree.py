@@ -3,8 +3,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from sluice.functions.storage import shuffles_released
 from sluice.llm import suffix_tree as st
 
 SCHEMA = "doc_id bigint, text string, score string"
@@ -124,3 +127,30 @@ def test_empty_training_table(spark):
     assert (got.n_tokens, got.n_known, got.train_tokens) == (3, 0, 0)
     assert got.base_score == got.score == pytest.approx(0)
     assert st.score(docs.limit(0), st.train(docs)).count() == 0
+
+
+def test_equal_tokens_have_equal_hashes():
+    texts = ["", " A b\x0bc\x1cd\x85 \u00c9\u00a0x \r\n", "a\x00 a " + "Long" * 1000, "long" * 1000 + " abcdefgh abcdefghi", "\t"]
+    hashes, lengths = st.hashed(pa.array([t.encode() for t in texts]))
+    words = [w for t in texts for w in split(t)]
+    assert lengths.tolist() == [len(split(t)) for t in texts]
+    assert len(set(words)) == len(set(hashes.tolist())) == len(set(zip(words, hashes.tolist())))
+
+
+def test_only_runs_that_go_on_from_known_ones_are_looked_up():
+    hashes, lengths = st.hashed(pa.array([b"a b c", b"b c"]))
+    every, first = np.full(4096, 255, np.uint8), np.zeros(1 << 20, np.uint8)
+    for name in hashes[1:3]:
+        at = int(name) % (8 * len(first))
+        first[at >> 3] |= 1 << (at & 7)
+    assert [at.tolist() for at, _ in st.runs(hashes, lengths, [first, every, every])] == [[1, 2, 4, 5], [2, 5], []]
+
+
+def test_shuffle_files_go_when_a_query_ends(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = shuffled()
+    with shuffles_released(spark):
+        counts = spark.range(1000).groupBy("id").count()
+        assert len(counts.collect()) == 1000
+    assert shuffled() <= before
