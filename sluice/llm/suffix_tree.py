@@ -23,16 +23,18 @@ joined.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sluice.functions.storage import shuffles_released
+from sluice.functions.storage import broadcast_meanwhile, shuffles_released, stored_meanwhile
 
 from .bpe import portions
 from .common import col, stored, text_of
@@ -47,12 +49,16 @@ UNSEEN = 0.1
 HELD_RUNS = 1 << 20
 #: Most bits that tell runs outside a table, and most rows of frequent runs that a task holds.
 MOST_BITS, PLACES = 1 << 27, 1 << 21
+#: Tasks hold runs that make up at least one in so many tokens, so the share of runs that is joined
+#: doesn't depend on the size of the corpus.
+FREQUENT = 1 << 22
 #: Portions in which documents are joined with rare runs, so that less is on disk at a time.
 PORTIONS = 3
 _TURN = 5
 _WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD = 1 << 10
+_LOW_HALF = np.uint64((1 << 32) - 1)
 _END = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -138,44 +144,85 @@ def marked(bits: np.ndarray, names: np.ndarray) -> np.ndarray:
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def count_runs(texts: DataFrame, bits: list[np.ndarray], contexts: np.ndarray | None = None) -> DataFrame:
-    """The number ``n`` of each run that is one token longer than the runs ``bits`` has marks of.
+def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes and numbers of tokens, as ``hashed`` gives them, of a column ``text`` or ``passage``."""
+    for batch in batches:
+        if "text" in batch.schema.names:
+            for portion in portions([batch], "text"):
+                yield hashed(portion.column("text"))
+        else:
+            lists = batch.column("passage")
+            yield lists.flatten().to_numpy().view(np.uint64), lists.value_lengths().to_numpy().astype(np.int64)
+
+
+def longer_runs(hashes: np.ndarray, lengths: np.ndarray, bits: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places where a run ends that is one token longer than those ``bits`` has marks of, and the names of these by place.
+
+    Left out are runs where marks tell that the run without its last token is none
+    of ``contexts``, or that the run without its first is not in the tree.
+    """
+    for at, names in runs(hashes, lengths, bits):
+        pass
+    at = followers(at, at, lengths)
+    return at[marked(contexts, names[at - 1])], names
+
+
+def passages(texts: DataFrame, held: Broadcast) -> DataFrame:
+    """The stretches of all texts that longer runs cover, as lists of token hashes.
+
+    Runs that are longer still consist of such runs, so each lies in one ``passage``.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, contexts = held.value
+        for hashes, lengths in tokens(batches):
+            at, _ = longer_runs(hashes, lengths, bits, contexts)
+            size = len(hashes) + 1
+            covered = np.cumsum(np.bincount(at - len(bits), minlength=size) - np.bincount(at + 1, minlength=size))[:-1] > 0
+            starts = covered & ~np.append(False, covered[:-1])
+            first = np.cumsum(lengths) - lengths
+            starts[first] = covered[first]
+            offsets = np.append(np.flatnonzero(starts[covered]), covered.sum())
+            found = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[covered].view(np.int64)))
+            yield pa.RecordBatch.from_arrays([found], ["passage"])
+
+    return texts.mapInArrow(cut, "passage array<bigint>")
+
+
+def count_runs(texts: DataFrame, held: Broadcast) -> DataFrame:
+    """The number ``n`` of each of the ``longer_runs`` of all texts.
 
     ``context`` is the run without its last token and ``rest`` without its first;
-    ``inner`` is what the last token changes into ``rest``, 0 for two tokens. Left
-    out are runs where marks tell that ``context`` is none of ``contexts``, or that
-    ``rest`` occurs once. Without ``bits``, single tokens are counted as ``rest``.
+    ``inner`` is what the last token changes into ``rest``, 0 for two tokens. Without
+    marks of shorter runs, single tokens are counted as ``rest``.
     """
-    held_bits = texts.sparkSession.sparkContext.broadcast((bits, contexts))
 
-    def summed(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        context, rest, inner = (np.concatenate(part) for part in zip(*held))
-        _, first, n = np.unique(extended(context, rest ^ inner), return_index=True, return_counts=True)
+    def summed(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        context, rest, inner = (np.concatenate(part) for part in zip(*parts))
+        names = extended(context, rest ^ inner)
         # Rows of one context side by side take less room in the shuffle.
-        order = np.argsort(context[first])
-        first, n = first[order], n[order]
-        columns = [pa.array(part[first].view(np.int64)) for part in (context, rest, inner)]
+        order = np.argsort(context & ~_LOW_HALF | names & _LOW_HALF)
+        names = names[order]
+        first = np.flatnonzero(np.append(True, names[1:] != names[:-1])[: len(names)])
+        n = np.diff(np.append(first, len(names)))
+        columns = [pa.array(part[order[first]].view(np.int64)) for part in (context, rest, inner)]
         return pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["context", "rest", "inner", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, contexts = held_bits.value
-        held, size = [], 0
-        for batch in portions(batches, "text"):
-            hashes, lengths = hashed(batch.column("text"))
+        bits, contexts = held.value
+        parts, size = [], 0
+        for hashes, lengths in tokens(batches):
             at, names, context = np.arange(len(hashes)), hashes, np.zeros_like(hashes)
             if bits:
-                for at, names in runs(hashes, lengths, bits):
-                    pass
-                at = followers(at, at, lengths)
-                at = at[marked(contexts, names[at - 1])]
+                at, names = longer_runs(hashes, lengths, bits, contexts)
                 context = names[at - 1]
-            held.append((context, names[at], names[at] ^ hashes[at]))
+            parts.append((context, names[at], names[at] ^ hashes[at]))
             size += len(at)
             if size > HELD_RUNS:
-                yield summed(held)
-                held, size = [], 0
-        if held:
-            yield summed(held)
+                yield summed(parts)
+                parts, size = [], 0
+        if parts:
+            yield summed(parts)
 
     counts = texts.mapInArrow(count, "context bigint, rest bigint, inner bigint, n bigint")
     return counts.repartition("rest").groupBy("rest", "context", "inner").agg(F.sum("n").alias("n"))
@@ -225,13 +272,19 @@ def states(followed: DataFrame) -> DataFrame:
 
 def train(docs: DataFrame, text: str = "text") -> Model:
     """Learn from all texts of ``docs``. Null counts as empty; an empty table gives a model without tokens."""
-    with shuffles_released(docs.sparkSession):
-        return grown(docs.select(text_of(text).cast("binary").alias("text")))
+    with shuffles_released(docs.sparkSession), ExitStack() as meanwhile:
+        return grown(docs.select(text_of(text).cast("binary").alias("text")), meanwhile)
+
 
+def grown(texts: DataFrame, meanwhile: ExitStack) -> Model:
+    """The tree of a table of texts, one length of runs after the other.
 
-def grown(texts: DataFrame) -> Model:
-    """The tree of a table of texts, one length of runs after the other."""
-    words = stored(count_runs(texts, []).select(F.col("rest").alias("run"), "n"), "words")
+    Once longer runs cover little of the texts, only those passages are read on;
+    they are stored until ``meanwhile`` ends.
+    """
+    spark, whole = texts.sparkSession, True
+    with broadcast_meanwhile(spark, ([], None)) as held:
+        words = stored(count_runs(texts, held).select(F.col("rest").alias("run"), "n"), "words")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     total = size["n"] + UNSEEN * (size["v"] + 1)
     n, unlisted = F.col("n"), F.col("open") * F.col("shorter")
@@ -240,25 +293,28 @@ def grown(texts: DataFrame) -> Model:
     known = words.filter("n > 1").select("run", ((n + UNSEEN) / total).alias("p"))
     tried = words.filter(n >= LEAST_SEEN)
     bits, repeated = [marks(words)], [marks(known)]
-    while not tried.isEmpty():
-        followed = (
-            count_runs(texts, repeated, marks(tried))
-            .filter("n > 1")
-            .join(known.select(F.col("run").alias("rest"), F.col("p").alias("shorter")), "rest")
-            .join(tried.select(F.col("run").alias("context"), F.col("n").alias("seen")), "context")
-        )
-        # Only runs that may be tried as contexts need ``rest`` again.
-        level = states(followed).select(
-            "context",
-            "seen",
-            "open",
-            "all",
-            extended(F.col("context"), F.col("rest").bitwiseXOR(F.col("inner"))).alias("run"),
-            F.when(n >= LEAST_SEEN, F.col("rest")).alias("rest"),
-            "n",
-            "shorter",
-        )
-        level = stored(level, "runs")
+    while places := tried.agg(F.sum("n")).first()[0]:
+        with broadcast_meanwhile(spark, (repeated, marks(tried))) as held:
+            if whole and 2 * places * (len(repeated) + 1) <= size["n"]:
+                texts, whole = meanwhile.enter_context(stored_meanwhile(passages(texts, held), "passages")), False
+            followed = (
+                count_runs(texts, held)
+                .filter("n > 1")
+                .join(known.select(F.col("run").alias("rest"), F.col("p").alias("shorter")), "rest")
+                .join(tried.select(F.col("run").alias("context"), F.col("n").alias("seen")), "context")
+            )
+            # Only runs that may be tried as contexts need ``rest`` again.
+            level = states(followed).select(
+                "context",
+                "seen",
+                "open",
+                "all",
+                extended(F.col("context"), F.col("rest").bitwiseXOR(F.col("inner"))).alias("run"),
+                F.when(n >= LEAST_SEEN, F.col("rest")).alias("rest"),
+                "n",
+                "shorter",
+            )
+            level = stored(level, "runs")
         retained = level.groupBy("context").agg(*(F.first(c).alias(c) for c in ("seen", "open", "all")))
         retained = stored(retained, "contexts")
         no_base = F.lit(0.0).alias("base")
@@ -272,13 +328,19 @@ def grown(texts: DataFrame) -> Model:
     return Model(reduce(DataFrame.unionByName, parts), size["n"], size["v"], bits)
 
 
-def frequent_runs(tree: DataFrame) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
-    """The least ``n`` that at most ``PLACES`` rows reach, their runs in order, and ``base`` and ``gain`` of each run."""
-    rows = tree.groupBy("n").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("n")).toArrow()
+def frequent_runs(model: Model) -> tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The least ``n`` of a frequent run, marks of these runs, their names in order, and ``base`` and ``gain`` of each.
+
+    They make up one in ``FREQUENT`` tokens and have at most ``PLACES`` rows.
+    """
+    rows = model.tree.groupBy("n").agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("n")).toArrow()
     reach = int(np.searchsorted(np.cumsum(rows["rows"].to_numpy()), PLACES, "right"))
-    least = rows["n"][reach].as_py() + 1 if reach < len(rows) else 0
-    found = tree.filter(F.col("n") >= least).groupBy("run").agg(F.sum("base").alias("base"), F.sum("gain").alias("gain"))
-    return least, *(column.to_numpy() for column in found.orderBy("run").toArrow().columns)
+    least = max(rows["n"][reach].as_py() + 1 if reach < len(rows) else 0, model.train_tokens // FREQUENT)
+    found = model.tree.filter(F.col("n") >= least).groupBy("run").agg(F.sum("base").alias("base"), F.sum("gain").alias("gain"))
+    names, base, gain = (column.to_numpy() for column in found.orderBy("run").toArrow().columns)
+    flags = np.zeros(1 << max(15, (8 * len(names)).bit_length()), bool)
+    flags[names & len(flags) - 1] = True
+    return least, np.packbits(flags, bitorder="little"), names, base, gain
 
 
 def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
@@ -287,7 +349,8 @@ def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_
     Returns ``doc_id``, ``n_tokens``, ``n_known`` (tokens that occur in the
     training texts), ``train_tokens``, ``base_score`` (by the frequency of tokens
     alone) and ``score``. A null text counts as empty and has its end as only
-    token. Repeated rows each get their row; an empty table gives none.
+    token. Repeated rows each get their row; an empty table gives none. ``docs`` is
+    read once for each of ``PORTIONS``, dealt out by ``doc_id``.
     """
     with shuffles_released(docs.sparkSession):
         return scored(docs.select(col(doc_id).alias("doc_id"), text_of(text).cast("binary").alias("text")), model)
@@ -295,20 +358,21 @@ def score(docs: DataFrame, model: Model, text: str = "text", doc_id: str = "doc_
 
 def scored(rows: DataFrame, model: Model) -> DataFrame:
     """The scores of a table with ``doc_id`` and ``text``."""
-    least, *frequent = frequent_runs(model.tree)
-    held = rows.sparkSession.sparkContext.broadcast((model.bits, *frequent))
+    least, *frequent = frequent_runs(model)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, names, base, gain = held.value
+        bits, often, names, base, gain = held.value
         for batch in portions(batches, "text"):
             hashes, lengths = hashed(batch.column("text"))
             text_no = np.repeat(np.arange(len(lengths)), lengths)
             sums, others = np.zeros((3, len(lengths))), []
             for at, of_place in runs(hashes, lengths, bits):
                 run = of_place[at].view(np.int64)
-                place = np.searchsorted(names[:-1], run)
-                here = names[place] == run if len(names) else np.zeros(len(run), bool)
-                place, of = place[here], text_no[at[here]]
+                here = marked(often, of_place[at])
+                place = np.searchsorted(names[:-1], run[here])
+                found = names[place] == run[here] if len(names) else np.zeros(0, bool)
+                here[here] = found
+                place, of = place[found], text_no[at[here]]
                 for i, values in enumerate((base[place] > 0, base[place], gain[place])):
                     sums[i] += np.bincount(of, values, len(lengths))
                 others.append((text_no[at[~here]], run[~here]))
@@ -327,22 +391,25 @@ def scored(rows: DataFrame, model: Model) -> DataFrame:
 
     kind = rows.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens bigint, known double, base double, gain double, runs array<bigint>"
-    seen = stored(rows.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "tokens")
     rare = model.tree.filter(F.col("n") < least).select("run", "base", "gain")
     sums = {"known_too": F.sum((F.col("base") > 0).cast("int")), "base_too": F.sum("base"), "gain_too": F.sum("gain")}
-    joined = []
-    for portion in range(PORTIONS):
-        looked_up = seen.filter(F.col("row") % PORTIONS == portion).select("row", F.explode("runs").alias("run")).join(rare, "run")
-        joined.append(stored(looked_up.groupBy("row").agg(*(total.alias(name) for name, total in sums.items())), "sums"))
-    joined = reduce(DataFrame.unionByName, joined)
     both = lambda name: F.col(name) + F.coalesce(F.col(f"{name}_too"), F.lit(0))
     unknown = UNSEEN / (model.train_tokens + UNSEEN * (model.distinct_tokens + 1))
     base = F.col("n_tokens") * F.log10(F.lit(unknown)) + both("base")
-    return seen.drop("runs").join(joined, "row", "left").select(
-        "doc_id",
-        "n_tokens",
-        both("known").cast("bigint").alias("n_known"),
-        F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
-        base.alias("base_score"),
-        (base + both("gain")).alias("score"),
-    )
+    scores = []
+    with broadcast_meanwhile(rows.sparkSession, (model.bits, *frequent)) as held:
+        for portion in range(PORTIONS):
+            texts = rows.filter(F.pmod(F.xxhash64("doc_id"), F.lit(PORTIONS)) == portion)
+            with stored_meanwhile(texts.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id()), "tokens") as seen:
+                joined = seen.select("row", F.explode("runs").alias("run")).join(rare, "run")
+                joined = joined.groupBy("row").agg(*(total.alias(name) for name, total in sums.items()))
+                found = seen.drop("runs").join(joined, "row", "left").select(
+                    "doc_id",
+                    "n_tokens",
+                    both("known").cast("bigint").alias("n_known"),
+                    F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+                    base.alias("base_score"),
+                    (base + both("gain")).alias("score"),
+                )
+                scores.append(stored(found, "scores"))
+    return reduce(DataFrame.unionByName, scores)
