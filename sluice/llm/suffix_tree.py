@@ -97,11 +97,16 @@ def hashed(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return found, np.bincount(text_no, minlength=len(parts)) + 1
 
 
-def extended(run: np.ndarray | Column, token: np.ndarray | Column) -> np.ndarray | Column:
-    """The name of a run with one more token at its end. The empty run is 0."""
+def turned(run: np.ndarray | Column) -> np.ndarray | Column:
+    """The name of a run before the token that follows is added to it."""
     if isinstance(run, Column):
-        return F.shiftleft(run, _TURN).bitwiseOR(F.shiftrightunsigned(run, 64 - _TURN)).bitwiseXOR(token)
-    return (run << np.uint64(_TURN) | run >> np.uint64(64 - _TURN)) ^ token
+        return F.shiftleft(run, _TURN).bitwiseOR(F.shiftrightunsigned(run, 64 - _TURN))
+    return run << np.uint64(_TURN) | run >> np.uint64(64 - _TURN)
+
+
+def extended(run: np.ndarray, token: np.ndarray) -> np.ndarray:
+    """The name of a run with one more token at its end. The empty run is 0."""
+    return turned(run) ^ token
 
 
 def runs(hashes: np.ndarray, lengths: np.ndarray, bits: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -127,9 +132,9 @@ def followers(at: np.ndarray, after: np.ndarray, lengths: np.ndarray) -> np.ndar
     return at[follows[at]]
 
 
-def marks(names: DataFrame) -> np.ndarray:
-    """Bits that are set for all runs of a table: eight for each, but at most ``MOST_BITS``."""
-    size = min(MOST_BITS, 1 << max(15, (8 * names.count()).bit_length()))
+def marks(names: DataFrame, each: int = 8) -> np.ndarray:
+    """Bits that are set for all runs of a table: ``each`` so many, but at most ``MOST_BITS``."""
+    size = min(MOST_BITS, 1 << max(15, (each * names.count()).bit_length()))
     # Spark numbers the chunks of bits from 1, and bits from the value 1 on.
     place = names.select((F.col("run").bitwiseAND(size - 1) + 1).alias("at"))
     chunks = place.groupBy(F.bitmap_bucket_number("at").alias("chunk")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
@@ -192,40 +197,38 @@ def passages(texts: DataFrame, held: Broadcast) -> DataFrame:
 def count_runs(texts: DataFrame, held: Broadcast) -> DataFrame:
     """The number ``n`` of each of the ``longer_runs`` of all texts.
 
-    ``context`` is the run without its last token and ``rest`` without its first;
-    ``inner`` is what the last token changes into ``rest``, 0 for two tokens. Without
-    marks of shorter runs, single tokens are counted as ``rest``.
+    ``context`` is the run without its last token and ``rest`` without its first.
+    Without marks of shorter runs, single tokens are counted as ``rest``.
     """
 
     def summed(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        context, rest, inner = (np.concatenate(part) for part in zip(*parts))
-        names = extended(context, rest ^ inner)
+        context, rest, names = (np.concatenate(part) for part in zip(*parts))
         # Rows of one context side by side take less room in the shuffle.
         order = np.argsort(context & ~_LOW_HALF | names & _LOW_HALF)
         names = names[order]
         first = np.flatnonzero(np.append(True, names[1:] != names[:-1])[: len(names)])
         n = np.diff(np.append(first, len(names)))
-        columns = [pa.array(part[order[first]].view(np.int64)) for part in (context, rest, inner)]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["context", "rest", "inner", "n"])
+        columns = [pa.array(part[order[first]].view(np.int64)) for part in (context, rest)]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["context", "rest", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, contexts = held.value
         parts, size = [], 0
         for hashes, lengths in tokens(batches):
-            at, names, context = np.arange(len(hashes)), hashes, np.zeros_like(hashes)
             if bits:
                 at, names = longer_runs(hashes, lengths, bits, contexts)
-                context = names[at - 1]
-            parts.append((context, names[at], names[at] ^ hashes[at]))
-            size += len(at)
+                parts.append((names[at - 1], names[at], extended(names[at - 1], hashes[at])))
+            else:
+                parts.append((np.zeros_like(hashes), hashes, hashes))
+            size += len(parts[-1][0])
             if size > HELD_RUNS:
                 yield summed(parts)
                 parts, size = [], 0
         if parts:
             yield summed(parts)
 
-    counts = texts.mapInArrow(count, "context bigint, rest bigint, inner bigint, n bigint")
-    return counts.repartition("rest").groupBy("rest", "context", "inner").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(count, "context bigint, rest bigint, n bigint")
+    return counts.repartition("rest").groupBy("rest", "context").agg(F.sum("n").alias("n"))
 
 
 @dataclass(frozen=True)
@@ -291,17 +294,18 @@ def grown(texts: DataFrame, meanwhile: ExitStack) -> Model:
     parts = [words.select("run", "n", F.log10((n + UNSEEN) / UNSEEN).alias("base"), F.lit(0.0).alias("gain"))]
     # Runs of the present length with the probability ``p`` of their last token, and those of them tried as contexts.
     known = words.filter("n > 1").select("run", ((n + UNSEEN) / total).alias("p"))
-    tried = words.filter(n >= LEAST_SEEN)
+    # ``inner`` is a context without its first token: what comes before the last token of the run and of its ``rest``.
+    tried = words.filter(n >= LEAST_SEEN).withColumn("inner", F.lit(0).cast("bigint"))
     bits, repeated = [marks(words)], [marks(known)]
     while places := tried.agg(F.sum("n")).first()[0]:
-        with broadcast_meanwhile(spark, (repeated, marks(tried))) as held:
+        with broadcast_meanwhile(spark, (repeated, marks(tried, each=64))) as held:
             if whole and 2 * places * (len(repeated) + 1) <= size["n"]:
                 texts, whole = meanwhile.enter_context(stored_meanwhile(passages(texts, held), "passages")), False
             followed = (
                 count_runs(texts, held)
                 .filter("n > 1")
                 .join(known.select(F.col("run").alias("rest"), F.col("p").alias("shorter")), "rest")
-                .join(tried.select(F.col("run").alias("context"), F.col("n").alias("seen")), "context")
+                .join(tried.select(F.col("run").alias("context"), F.col("n").alias("seen"), "inner"), "context")
             )
             # Only runs that may be tried as contexts need ``rest`` again.
             level = states(followed).select(
@@ -309,7 +313,7 @@ def grown(texts: DataFrame, meanwhile: ExitStack) -> Model:
                 "seen",
                 "open",
                 "all",
-                extended(F.col("context"), F.col("rest").bitwiseXOR(F.col("inner"))).alias("run"),
+                turned(F.col("context")).bitwiseXOR(turned(F.col("inner"))).bitwiseXOR(F.col("rest")).alias("run"),
                 F.when(n >= LEAST_SEEN, F.col("rest")).alias("rest"),
                 "n",
                 "shorter",
@@ -322,7 +326,7 @@ def grown(texts: DataFrame, meanwhile: ExitStack) -> Model:
         parts.append(level.select("run", "n", no_base, F.log10((n + unlisted) / unlisted).alias("gain")))
         known = level.select("run", ((n + unlisted) / F.col("all")).alias("p"))
         tried = level.filter(n >= LEAST_SEEN).join(retained.select(F.col("context").alias("rest")), "rest", "left_semi")
-        tried = stored(tried.select("run", "n"), "tried")
+        tried = stored(tried.select("run", "n", F.col("rest").alias("inner")), "tried")
         bits.append(marks(known))
         repeated.append(bits[-1])
     return Model(reduce(DataFrame.unionByName, parts), size["n"], size["v"], bits)

@@ -1,4 +1,5 @@
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sluice.functions.storage import shuffles_released
+from sluice.functions.storage import broadcast_meanwhile, shared_folder, shuffles_released, stored_meanwhile
 from sluice.llm import suffix_tree as st
 
 SCHEMA = "doc_id bigint, text string, score string"
@@ -154,3 +155,24 @@ def test_shuffle_files_go_when_a_query_ends(spark):
         counts = spark.range(1000).groupBy("id").count()
         assert len(counts.collect()) == 1000
     assert shuffled() <= before
+
+
+def test_tables_stored_meanwhile_go_with_their_block(spark):
+    folder = shared_folder(spark).removeprefix("file:")
+    mine = lambda: [name for name in os.listdir(folder) if name.startswith("numbers-")]
+    with stored_meanwhile(spark.range(10), "numbers") as numbers:
+        assert numbers.count() == 10 and len(mine()) == 1
+    assert not mine()
+
+
+def test_passages_are_what_longer_runs_cover(spark):
+    hashes, _ = st.hashed(pa.array([b"a b c x y a b", b"b c"]))
+    a, b, c = hashes[:3]
+    marks = np.zeros(1 << 20, np.uint8)
+    for name in (a, b, c):
+        at = int(name) % (8 * len(marks))
+        marks[at >> 3] |= 1 << (at & 7)
+    texts = spark.createDataFrame([(b"a b c x y a b",), (b"b c",)], "text binary").coalesce(1)
+    with broadcast_meanwhile(spark, ([marks], marks)) as held:
+        found = [np.array(r.passage).view(np.uint64).tolist() for r in st.passages(texts, held).collect()]
+    assert found == [[a, b, c], [a, b], [b, c]]
