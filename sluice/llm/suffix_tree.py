@@ -54,6 +54,8 @@ MOST_BITS, PLACES = 1 << 27, 1 << 21
 FREQUENT = 1 << 22
 #: Portions in which documents are joined with rare runs, so that less is on disk at a time.
 PORTIONS = 3
+#: Runs are counted in portions of about one run for so many tokens at most, for the same reason.
+TOKENS_PER_RUN = 2
 _TURN = 5
 _WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
@@ -194,11 +196,19 @@ def passages(texts: DataFrame, held: Broadcast) -> DataFrame:
     return texts.mapInArrow(cut, "passage array<bigint>")
 
 
-def count_runs(texts: DataFrame, held: Broadcast) -> DataFrame:
+def in_portion(names: np.ndarray | Column, portion: int, of: int) -> np.ndarray | Column:
+    """Whether runs belong to one ``of`` so many portions, dealt out by name."""
+    if isinstance(names, Column):
+        return F.pmod(names, F.lit(of)) == portion
+    return names.view(np.int64) % of == portion
+
+
+def count_runs(texts: DataFrame, held: Broadcast, portion: int = 0, of: int = 1) -> DataFrame:
     """The number ``n`` of each of the ``longer_runs`` of all texts.
 
     ``context`` is the run without its last token and ``rest`` without its first.
-    Without marks of shorter runs, single tokens are counted as ``rest``.
+    Without marks of shorter runs, single tokens are counted as ``rest``. Only runs
+    with their ``rest`` in one ``portion`` of several are counted.
     """
 
     def summed(parts: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
@@ -217,6 +227,7 @@ def count_runs(texts: DataFrame, held: Broadcast) -> DataFrame:
         for hashes, lengths in tokens(batches):
             if bits:
                 at, names = longer_runs(hashes, lengths, bits, contexts)
+                at = at[in_portion(names[at], portion, of)] if of > 1 else at
                 parts.append((names[at - 1], names[at], extended(names[at - 1], hashes[at])))
             else:
                 parts.append((np.zeros_like(hashes), hashes, hashes))
@@ -298,14 +309,17 @@ def grown(texts: DataFrame, meanwhile: ExitStack) -> Model:
     tried = words.filter(n >= LEAST_SEEN).withColumn("inner", F.lit(0).cast("bigint"))
     bits, repeated = [marks(words)], [marks(known)]
     while places := tried.agg(F.sum("n")).first()[0]:
-        with broadcast_meanwhile(spark, (repeated, marks(tried, each=64))) as held:
+        with broadcast_meanwhile(spark, (repeated, marks(tried, each=64))) as held, ExitStack() as level_only:
             if whole and 2 * places * (len(repeated) + 1) <= size["n"]:
                 texts, whole = meanwhile.enter_context(stored_meanwhile(passages(texts, held), "passages")), False
-            followed = (
-                count_runs(texts, held)
-                .filter("n > 1")
-                .join(known.select(F.col("run").alias("rest"), F.col("p").alias("shorter")), "rest")
-                .join(tried.select(F.col("run").alias("context"), F.col("n").alias("seen"), "inner"), "context")
+            shorter = known.select(F.col("run").alias("rest"), F.col("p").alias("shorter"))
+            of, counted = -(-TOKENS_PER_RUN * places // size["n"]), []
+            for portion in range(of):
+                counts = count_runs(texts, held, portion, of).filter("n > 1")
+                counts = counts.join(shorter.filter(in_portion(F.col("rest"), portion, of)), "rest")
+                counted.append(level_only.enter_context(stored_meanwhile(counts, "counts")) if of > 1 else counts)
+            followed = reduce(DataFrame.unionByName, counted).join(
+                tried.select(F.col("run").alias("context"), F.col("n").alias("seen"), "inner"), "context"
             )
             # Only runs that may be tried as contexts need ``rest`` again.
             level = states(followed).select(

@@ -176,3 +176,15 @@ def test_passages_are_what_longer_runs_cover(spark):
     with broadcast_meanwhile(spark, ([marks], marks)) as held:
         found = [np.array(r.passage).view(np.uint64).tolist() for r in st.passages(texts, held).collect()]
     assert found == [[a, b, c], [a, b], [b, c]]
+
+
+def test_portions_of_counts_make_up_the_whole(spark):
+    texts = spark.createDataFrame([(r[1].encode(),) for r in corpus(50)], "text binary")
+    every = np.full(4096, 255, np.uint8)
+    rows = lambda held, *portion: [tuple(r) for r in st.count_runs(texts, held, *portion).select("context", "rest", "n").collect()]
+    with broadcast_meanwhile(spark, ([every], every)) as held:
+        whole, parts = rows(held), [rows(held, portion, 3) for portion in range(3)]
+    assert sorted(sum(parts, [])) == sorted(whole)
+    assert all(0 < len(part) < len(whole) / 2 for part in parts)
+    rests = [{rest for _, rest, _ in part} for part in parts]
+    assert sum(map(len, rests)) == len(set.union(*rests))
