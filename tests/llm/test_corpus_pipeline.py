@@ -4,6 +4,11 @@ import corpus_pipeline
 from sluice.llm.common import stored
 
 
+def luhn(number):
+    digits = [int(d) for d in reversed(number)]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+
+
 def test_stages_keep_clean_documents(spark, sf01):
     source = spark.read.parquet(f"{sf01}/documents.parquet")
     docs, sizes = source, [source.count()]
@@ -13,10 +18,15 @@ def test_stages_keep_clean_documents(spark, sf01):
         sizes.append(docs.count())
     assert sizes[0] > sizes[1] > 0.85 * sizes[0]
     assert sizes[1] > sizes[2] > sizes[3] == sizes[4]
-    texts = [r.text for r in docs.collect()]
-    assert len(set(texts)) == len(texts)
-    before = {m for r in source.collect() for m in re.findall(r"[\w.]+@[\w.]+\w|\b\d{16}\b", r.text)}
-    assert before and not any(m in t for t in texts for m in before)
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    assert len(set(texts.values())) == len(texts) == sizes[-1]
+    before = {(r.doc_id, m) for r in source.collect() for m in re.findall(r"[\w.]+@[\w.]+\w|\b\d{16}\b", r.text)}
+    # A number whose check digit is wrong is no card number and stays.
+    others = {(doc_id, m) for doc_id, m in before if m.isdigit() and not luhn(m)}
+    private = {m for _, m in before - others}
+    assert any(m.isdigit() for m in private) and not any(m in t for t in texts.values() for m in private)
+    others = [(doc_id, m) for doc_id, m in others if doc_id in texts]
+    assert others and all(m in texts[doc_id] for doc_id, m in others)
 
 
 def test_odd_rows_pass_through_all_stages(spark, odd, sf01):
